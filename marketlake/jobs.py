@@ -1,18 +1,41 @@
 """Jobs over a folder of raw tables.
 
 Each job takes a Spark session and the folder holding the raw tables
-(``bronze_overview``, ``bronze_time_series_daily``, ``api_responses``,
-``landing_files``, each as ``<name>.parquet``) and returns a DataFrame. They
-are the entry points a scheduler or notebook calls; the DataFrame work lives
-in ``marketlake.plans``.
+(``bronze_overview``, ``bronze_time_series_daily``, ``api_responses`` and
+``landing_files``, each stored as ``<name>.parquet``) and returns a
+DataFrame. They are the entry points a scheduler or notebook calls; the
+DataFrame work lives in ``marketlake.plans`` and ``marketlake.sources``.
+
+Jobs that write (landing files, raw tables, models) write under a new folder
+in the cluster's shared checkpoint folder unless given a ``location``.
+
+Defaults of time parameters fall inside the span of the sample data (pulls
+from 2023-01-02 to 2024-12-31), so that reports over it are meaningful; pass
+your own for other data.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlake.plans import audits, build, models
+from marketlake.session import new_workspace, prepare
+from marketlake.sources import landing, raw
+from marketlake.sources.bronze import RawStore, load_landing
+
+# Default "as of" instant of freshness reports: two days after the last pull.
+FRESHNESS_AS_OF = "2025-01-02 00:00:00"
+# Default instant for point-in-time snapshots: the end of the first half of 2024.
+SNAPSHOT_AT = "2024-06-30 23:59:59"
+
+
+def _raw(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    prepare(spark)
+    return raw.bronze_prices(spark, root), raw.bronze_overview(spark, root)
+
 
-from marketlake.plans import models
-from marketlake.sources import raw
+# ------------------------------------------------------------------ models
 
 
 def latest_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +55,8 @@ def company_history(spark: SparkSession, root: str) -> DataFrame:
 
 def price_facts(spark: SparkSession, root: str) -> DataFrame:
     """Each bar with the company profile valid on its date."""
-    return models.price_facts(raw.bronze_prices(spark, root), raw.bronze_overview(spark, root))
+    prices, overview = _raw(spark, root)
+    return models.price_facts(prices, overview)
 
 
 def profile_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -48,3 +72,272 @@ def price_observations(spark: SparkSession, root: str) -> DataFrame:
 def effective_history(spark: SparkSession, root: str) -> DataFrame:
     """Company history with the effective start used to match prices."""
     return models.effective_history(raw.bronze_overview(spark, root))
+
+
+def price_facts_as_built_at(spark: SparkSession, root: str, at: str = SNAPSHOT_AT) -> DataFrame:
+    """The fact table as a build at instant ``at`` would have made it.
+
+    Only raw rows whose pull time is known and at or before ``at`` count.
+    """
+    prices, overview = _raw(spark, root)
+    cut = F.lit(at).cast("timestamp")
+
+    def known_by(df):
+        from marketlake.functions import pull_time
+
+        return df.where(pull_time("ingested_at") <= cut)
+
+    return models.price_facts(known_by(prices), known_by(overview))
+
+
+# ------------------------------------------------------------ the warehouse
+
+
+def quality_report(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Run the 20 declared assertions over the four models.
+
+    Models are written once under ``location`` and checked there; nothing is
+    withheld (see ``warehouse_build`` for the build that withholds).
+    """
+    from marketlake.plans import checks
+    from marketlake.sources import tables
+
+    prices, overview = _raw(spark, root)
+    location = location or new_workspace(spark, "quality")
+    folder = f"{location}/tables"
+    stored = {}
+
+    def store(name, df):
+        stored[name] = spark.read.parquet(tables.write_version(df, f"{folder}/{name}"))
+        return stored[name]
+
+    store(checks.STG_OVERVIEW, models.latest_profiles(overview))
+    p = store(checks.STG_DAILY_PRICES, models.daily_prices(prices))
+    h = store(checks.DIM_HISTORY, models.company_history(overview))
+    store(checks.FCT_PRICES, models.facts_from(p, models.add_effective(h)))
+    reports = [checks.check_model(stored[name], name) for name in checks.MODEL_NAMES]
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def warehouse_build(
+    spark: SparkSession, root: str, location: str | None = None, database: str = build.DEFAULT_DATABASE
+) -> DataFrame:
+    """Build, write and check the four models; withhold facts on input errors."""
+    prices, overview = _raw(spark, root)
+    location = location or new_workspace(spark, "warehouse")
+    return build.build_warehouse(spark, prices, overview, location, database)
+
+
+def model_views(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the raw tables and models as SQL views; report their row counts."""
+    prices, overview = _raw(spark, root)
+    return build.publish_views(spark, build.model_frames(prices, overview))
+
+
+def source_freshness(spark: SparkSession, root: str, as_of: str = FRESHNESS_AS_OF) -> DataFrame:
+    """Grade the age of each raw table's newest load against ``as_of``."""
+    prices, overview = _raw(spark, root)
+    return audits.source_freshness(overview, prices, as_of)
+
+
+def freshness_by_symbol(spark: SparkSession, root: str, as_of: str = FRESHNESS_AS_OF) -> DataFrame:
+    """Freshness grade per raw table and symbol."""
+    prices, overview = _raw(spark, root)
+    return audits.freshness_by_symbol(overview, prices, as_of)
+
+
+# --------------------------------------------------------------- ingestion
+
+
+def ingest_responses(
+    spark: SparkSession, root: str, landing_root: str | None = None, source: str = "market_api"
+) -> DataFrame:
+    """Triage every API response and land the accepted ones as envelopes.
+
+    Writes one JSON file per landing path under ``landing_root`` and returns
+    each response's outcome, message and landing path.
+    """
+    prepare(spark)
+    triaged = landing.triage_responses(raw.api_responses(spark, root))
+    landing_root = landing_root or new_workspace(spark, "landing")
+    files = landing.landing_files_from(triaged, source)
+    landing.write_landing(files, landing_root).agg(F.count(F.lit(1))).collect()
+    return landing.with_landing_paths(triaged).select(
+        "request_id", "function", "symbol", "fetched_at", "http_status", "outcome", "message", "landed_path"
+    )
+
+
+def response_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily counts of API responses by function and triage outcome."""
+    prepare(spark)
+    triaged = landing.triage_responses(raw.api_responses(spark, root))
+    return triaged.groupBy(F.to_date("fetched_at").alias("fetch_date"), "function", "outcome").agg(
+        F.count(F.lit(1)).alias("responses"), F.count_distinct("symbol").alias("symbols")
+    )
+
+
+def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Classify every landing file as loadable or not, and why."""
+    files = landing.classify_paths(raw.landing_files(spark, root))
+    return files.select("path", "folder", "reason", "loadable")
+
+
+def landing_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Read and validate every eligible landing file with the envelope schema."""
+    return landing.read_envelopes(raw.landing_files(spark, root))
+
+
+def load_bronze_replace(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Replace both raw tables with the eligible landing files; report rows loaded."""
+    prepare(spark)
+    store = RawStore(spark, location or new_workspace(spark, "bronze"))
+    return load_landing(spark, raw.landing_files(spark, root), store, "overwrite")
+
+
+# ------------------------------------------------------------------ audits
+
+
+def stamp_parse_audit(spark: SparkSession, root: str) -> DataFrame:
+    prices, overview = _raw(spark, root)
+    return audits.stamp_parse_audit(overview, prices)
+
+
+def notice_audit(spark: SparkSession, root: str) -> DataFrame:
+    prices, overview = _raw(spark, root)
+    return audits.notice_audit(overview, prices)
+
+
+def load_day_summary(spark: SparkSession, root: str) -> DataFrame:
+    prices, overview = _raw(spark, root)
+    return audits.load_day_summary(overview, prices)
+
+
+def approx_symbols_per_load_day(spark: SparkSession, root: str) -> DataFrame:
+    prices, overview = _raw(spark, root)
+    return audits.approx_symbols_per_load_day(overview, prices)
+
+
+def approx_heavy_symbols(spark: SparkSession, root: str) -> DataFrame:
+    prices, overview = _raw(spark, root)
+    return audits.approx_heavy_symbols(overview, prices)
+
+
+def bronze_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
+    prices, overview = _raw(spark, root)
+    return audits.bronze_duplicate_audit(overview, prices)
+
+
+def latest_pull_per_symbol(spark: SparkSession, root: str) -> DataFrame:
+    prices, overview = _raw(spark, root)
+    return audits.latest_pull_per_symbol(overview, prices)
+
+
+def payload_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    prices, overview = _raw(spark, root)
+    return audits.payload_parse_failures(overview, prices)
+
+
+def cast_failures(spark: SparkSession, root: str) -> DataFrame:
+    prices, overview = _raw(spark, root)
+    return audits.cast_failures(overview, prices)
+
+
+def symbol_mismatch_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.symbol_mismatch_audit(raw.bronze_overview(spark, root))
+
+
+def pull_summary(spark: SparkSession, root: str) -> DataFrame:
+    return audits.pull_summary(raw.bronze_prices(spark, root))
+
+
+def exchange_history(spark: SparkSession, root: str) -> DataFrame:
+    return audits.exchange_history(raw.bronze_overview(spark, root))
+
+
+def profile_change_log(spark: SparkSession, root: str) -> DataFrame:
+    return audits.profile_change_log(company_history(spark, root))
+
+
+def current_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return audits.current_profiles(company_history(spark, root))
+
+
+def dimension_as_of(spark: SparkSession, root: str, at: str = SNAPSHOT_AT) -> DataFrame:
+    return audits.dimension_as_of(company_history(spark, root), at)
+
+
+def market_cap_ranking_as_of(spark: SparkSession, root: str, at: str = SNAPSHOT_AT) -> DataFrame:
+    return audits.market_cap_ranking_as_of(company_history(spark, root), at)
+
+
+def profile_consistency(spark: SparkSession, root: str) -> DataFrame:
+    overview = raw.bronze_overview(spark, root)
+    return audits.profile_consistency(
+        models.latest_profiles(overview), audits.current_profiles(models.company_history(overview))
+    )
+
+
+def history_integrity(spark: SparkSession, root: str) -> DataFrame:
+    return audits.history_integrity(company_history(spark, root))
+
+
+def daily_market_cap(spark: SparkSession, root: str) -> DataFrame:
+    return audits.daily_market_cap(profile_observations(spark, root))
+
+
+def restated_bars(spark: SparkSession, root: str) -> DataFrame:
+    return audits.restated_bars(price_observations(spark, root))
+
+
+def _matched_facts(spark: SparkSession, root: str) -> DataFrame:
+    prices, overview = _raw(spark, root)
+    return audits.matched_facts(models.daily_prices(prices), models.effective_history(overview))
+
+
+def unmatched_prices(spark: SparkSession, root: str) -> DataFrame:
+    prices, overview = _raw(spark, root)
+    facts = audits.matched_facts(models.daily_prices(prices), models.effective_history(overview))
+    return audits.unmatched_prices(facts, models.company_history(overview))
+
+
+def fact_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return audits.fact_key_duplicates(price_facts(spark, root))
+
+
+def lookahead_facts(spark: SparkSession, root: str) -> DataFrame:
+    return audits.lookahead_facts(_matched_facts(spark, root))
+
+
+def symbol_coverage(spark: SparkSession, root: str) -> DataFrame:
+    prices, overview = _raw(spark, root)
+    daily = models.daily_prices(prices)
+    facts = audits.matched_facts(daily, models.effective_history(overview))
+    return audits.symbol_coverage(
+        daily, models.price_observations(prices), models.company_history(overview), facts
+    )
+
+
+def pull_profile_as_of(spark: SparkSession, root: str) -> DataFrame:
+    prices, overview = _raw(spark, root)
+    return audits.pull_profile_as_of(prices, models.company_history(overview))
+
+
+def sector_month_summary(spark: SparkSession, root: str) -> DataFrame:
+    return audits.sector_month_summary(price_facts(spark, root))
+
+
+def null_field_rows(spark: SparkSession, root: str) -> DataFrame:
+    prices, overview = _raw(spark, root)
+    return audits.null_field_rows(models.latest_profiles(overview), models.daily_prices(prices))
+
+
+def out_of_range_values(spark: SparkSession, root: str) -> DataFrame:
+    prices, overview = _raw(spark, root)
+    return audits.out_of_range_values(models.company_history(overview), models.price_facts(prices, overview))
+
+
+def exchange_violations(spark: SparkSession, root: str) -> DataFrame:
+    return audits.exchange_violations(latest_profiles(spark, root))

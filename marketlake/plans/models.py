@@ -29,6 +29,8 @@ from marketlake.operators import (
     latest_per_key,
     point_in_time_join,
     scd2,
+    time_bucket,
+    with_neighbors,
 )
 
 # Profile columns and the payload keys they come from.
@@ -189,6 +191,30 @@ def effective_history(bronze_overview: DataFrame) -> DataFrame:
     )
 
 
+def add_effective(history: DataFrame) -> DataFrame:
+    """Add ``effective_from``, ``from_date`` and ``to_date`` to company history rows.
+
+    Used on a stored history; ``effective_history`` computes the same columns
+    in the pass that closes the intervals.
+    """
+    with_pred = with_neighbors(
+        history,
+        ["ticker"],
+        ["dbt_valid_from", *TRACKED],
+        "dbt_valid_from",
+        time_bucket("dbt_valid_from"),
+        prev="_pred",
+        next=None,
+    )
+    hist = effective_starts(with_pred, "dbt_valid_from", "_pred")
+    return hist.select(
+        *HISTORY_COLUMNS,
+        "effective_from",
+        F.to_date("effective_from").alias("from_date"),
+        F.to_date("dbt_valid_to").alias("to_date"),
+    )
+
+
 def facts_from(prices: DataFrame, effective: DataFrame) -> DataFrame:
     """Join bars to the effective history (see ``price_facts``)."""
     bars = prices.select("symbol", "price_date", *BAR)
