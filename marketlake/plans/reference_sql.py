@@ -502,3 +502,58 @@ SELECT path, folder,
         AND strpos(substr(path, length(folder) + 2), '/') = 0 AND ends_with(path, '.json') THEN true ELSE false END AS loadable
 FROM f
 """
+
+# ----------------------------------------------------------- quality report
+
+def _not_null(model: str, source: str, column: str) -> str:
+    return (
+        f"SELECT '{model}' AS model, 'not_null' AS \"check\", '{column}' AS columns, 'error' AS severity, "
+        f"count(*) FILTER (WHERE {column} IS NULL) AS failures FROM {source}"
+    )
+
+
+def _between(model: str, source: str, column: str, low: int, high: int) -> str:
+    return (
+        f"SELECT '{model}', 'between', '{column}', 'warn', "
+        f"count(*) FILTER (WHERE {column} < {low} OR {column} > {high}) FROM {source}"
+    )
+
+
+def _combination(model: str, source: str) -> str:
+    return (
+        f"SELECT '{model}', 'unique_combination', 'symbol,price_date', 'error', count(*) FROM "
+        f"(SELECT symbol, price_date FROM {source} GROUP BY symbol, price_date HAVING count(*) > 1) AS d"
+    )
+
+
+# The 20 declared assertions over the four models.
+QUALITY_REPORT = f"""
+WITH p AS ({LATEST_PROFILES}), d AS ({DAILY_PRICES}), h AS ({COMPANY_HISTORY}), f AS ({PRICE_FACTS}),
+r AS (
+  {_not_null('stg_overview', 'p', 'ticker')}
+  UNION ALL SELECT 'stg_overview', 'unique', 'ticker', 'error', count(*) FROM
+    (SELECT ticker FROM p WHERE ticker IS NOT NULL GROUP BY ticker HAVING count(*) > 1) AS u
+  UNION ALL {_not_null('stg_overview', 'p', 'company_name')}
+  UNION ALL {_not_null('stg_overview', 'p', 'sector')}
+  UNION ALL {_not_null('stg_overview', 'p', 'exchange')}
+  UNION ALL SELECT 'stg_overview', 'accepted_values', 'exchange', 'warn', count(DISTINCT exchange) FROM p
+    WHERE exchange IS NOT NULL AND exchange NOT IN ('NYSE', 'NASDAQ', 'BATS', 'AMEX')
+  UNION ALL {_not_null('stg_overview', 'p', 'market_cap')}
+  UNION ALL {_not_null('stg_daily_prices', 'd', 'symbol')}
+  UNION ALL {_not_null('stg_daily_prices', 'd', 'price_date')}
+  UNION ALL {_not_null('stg_daily_prices', 'd', 'close_price')}
+  UNION ALL {_combination('stg_daily_prices', 'd')}
+  UNION ALL {_not_null('dim_company_overview_scd2', 'h', 'ticker')}
+  UNION ALL {_between('dim_company_overview_scd2', 'h', 'market_cap', 0, 10**13)}
+  UNION ALL {_not_null('fct_daily_prices', 'f', 'symbol')}
+  UNION ALL {_not_null('fct_daily_prices', 'f', 'price_date')}
+  UNION ALL {_not_null('fct_daily_prices', 'f', 'close_price')}
+  UNION ALL {_between('fct_daily_prices', 'f', 'close_price', 0, 100000)}
+  UNION ALL {_between('fct_daily_prices', 'f', 'volume', 0, 10**10)}
+  UNION ALL {_combination('fct_daily_prices', 'f')}
+  UNION ALL SELECT 'fct_daily_prices', 'row_count', '', 'error', CASE WHEN count(*) = 0 THEN 1 ELSE 0 END FROM f
+)
+SELECT model, "check", columns, severity, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status
+FROM r
+"""
