@@ -19,7 +19,6 @@ from marketlake.functions import (
     json_scalar,
     parse_payload,
     pull_time,
-    series_entries,
     strict_bigint,
     strict_date,
     strict_decimal,
@@ -111,24 +110,35 @@ def latest_profiles(bronze_overview: DataFrame) -> DataFrame:
     )
 
 
+# Typed reading of the daily series: one struct of field texts per date key.
+SERIES_SCHEMA = (
+    f"struct<`{SERIES_KEY}`: map<string, struct<"
+    + ", ".join(f"`{key}`: string" for _, key in [*BAR_FIELDS, VOLUME_FIELD])
+    + ">>>"
+)
+
+
 def price_observations(bronze_prices: DataFrame) -> DataFrame:
     """Every bar of every price pull, typed, before keeping the newest.
 
     The payload must be valid JSON, every series key a yyyy-MM-dd date and
     every price or volume a number; anything else fails the job. Payloads
     without a daily series give no bars.
+
+    The series is read with an explicit schema, so the JSON reader streams
+    each payload once into typed bars and skips everything else in it.
     """
     parsed = bronze_prices.select(
         "symbol",
         "ingested_at",
         pull_time("ingested_at").alias("ingested_at_ts"),
-        parse_payload("raw_json", strict=True).alias("_v"),
+        F.from_json("raw_json", SERIES_SCHEMA, {"mode": "FAILFAST"}).alias("_p"),
     )
     bars = parsed.select(
         "symbol",
         "ingested_at",
         "ingested_at_ts",
-        F.explode(series_entries("_v", SERIES_KEY)).alias("_date", "_bar"),
+        F.explode(F.col("_p")[SERIES_KEY]).alias("_date", "_bar"),
     )
     vol_name, vol_key = VOLUME_FIELD
     return bars.select(
@@ -136,8 +146,8 @@ def price_observations(bronze_prices: DataFrame) -> DataFrame:
         "ingested_at",
         "ingested_at_ts",
         strict_date("_date", "series date").alias("price_date"),
-        *[strict_decimal(json_scalar("_bar", key), key).alias(name) for name, key in BAR_FIELDS],
-        strict_bigint(json_scalar("_bar", vol_key), vol_key).alias(vol_name),
+        *[strict_decimal(F.col("_bar")[key], key).alias(name) for name, key in BAR_FIELDS],
+        strict_bigint(F.col("_bar")[vol_key], vol_key).alias(vol_name),
     )
 
 

@@ -37,7 +37,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = f"{root.rstrip('/')}/{name}.parquet"
     schema = SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(path)
+    return spread(reader.parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than cores.
+
+    Raw payloads are parsed right after the scan, and Parquet splits no finer
+    than a row group, so a few large files would leave most cores idle during
+    the parse. On a cluster reading many files this is a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def bronze_overview(spark: SparkSession, root: str) -> DataFrame:
