@@ -53,8 +53,11 @@ def number_runs(
     # come in; only one of them can carry the change.
     upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
 
+    # One shuffle by (key, bucket) feeds both the scan and its edge summary,
+    # so Spark reuses it instead of computing the input twice.
     x = (
         df.withColumn(b, time_bucket(ts, bucket_seconds))
+        .repartition(*keys, b)
         .withColumn("_prev_attrs", F.lag(attrs).over(w))
         .withColumn(
             "_change",

@@ -72,7 +72,9 @@ def with_neighbors(
     must grow with that order.
     """
     b = "_bucket"
-    x = df.withColumn(b, bucket)
+    # One shuffle by (key, bucket) feeds both the scan and its edge summary,
+    # so Spark reuses it instead of computing the input twice.
+    x = df.withColumn(b, bucket).repartition(*keys, b)
     w = Window.partitionBy(*keys, b).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     ranked = F.struct(*[F.col(c) for c in order], F.struct(F.col(value).alias("v")).alias("_val"))
     if prev:
