@@ -341,3 +341,183 @@ def out_of_range_values(spark: SparkSession, root: str) -> DataFrame:
 
 def exchange_violations(spark: SparkSession, root: str) -> DataFrame:
     return audits.exchange_violations(latest_profiles(spark, root))
+
+
+# --------------------------------------------------------- building blocks
+#
+# The steps inside the models, each shown over the raw tables, to inspect or
+# debug how a model came to its rows.
+
+
+def response_triage(spark: SparkSession, root: str) -> DataFrame:
+    """Every API response with its triage outcome and message (nothing is written)."""
+    prepare(spark)
+    triaged = landing.triage_responses(raw.api_responses(spark, root))
+    return triaged.select("request_id", "function", "symbol", "fetched_at", "http_status", "outcome", "message")
+
+
+def landing_labels(spark: SparkSession, root: str) -> DataFrame:
+    """For each accepted response: its compact UTC stamp, dataset folder and file label."""
+    from marketlake.functions import format_compact
+
+    prepare(spark)
+    triaged = landing.triage_responses(raw.api_responses(spark, root)).where(F.col("outcome") == "accepted")
+    stamp = format_compact("fetched_at")
+    return triaged.select(
+        "request_id",
+        stamp.alias("stamp"),
+        F.lower("function").alias("dataset"),
+        F.concat_ws("_", F.col("symbol"), stamp).alias("label"),
+    )
+
+
+def envelope_wrap(spark: SparkSession, root: str) -> DataFrame:
+    """The landing envelope of each landing path of accepted responses, as ``(path, content)``."""
+    prepare(spark)
+    return landing.landing_files_from(landing.triage_responses(raw.api_responses(spark, root)))
+
+
+def landing_write(spark: SparkSession, root: str, landing_root: str | None = None) -> DataFrame:
+    """Write the envelopes of accepted responses as files; report ``(path, bytes)`` written."""
+    prepare(spark)
+    files = landing.landing_files_from(landing.triage_responses(raw.api_responses(spark, root)))
+    target = landing_root or new_workspace(spark, "landing")
+    written = landing.write_landing(files, target).checkpoint(eager=True)
+    return written
+
+
+def bronze_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The raw row each eligible landing file becomes, with its dataset and path."""
+    return landing.envelope_rows(landing.read_envelopes(raw.landing_files(spark, root)))
+
+
+def valid_payload_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Raw profile rows whose payload has a non-NULL ``Symbol`` (the rows the profile models use)."""
+    from marketlake.functions import json_scalar, parse_payload
+
+    overview = raw.bronze_overview(spark, root)
+    return overview.where(json_scalar(parse_payload("raw_json", strict=False), "Symbol").isNotNull())
+
+
+def unnest_series(spark: SparkSession, root: str) -> DataFrame:
+    """One row per date key of each price pull's daily series, with the bar as JSON text."""
+    from marketlake.functions import parse_payload, series_entries
+
+    prices = raw.bronze_prices(spark, root)
+    entries = prices.select(
+        "symbol",
+        "ingested_at",
+        F.explode(series_entries(parse_payload("raw_json", strict=True), models.SERIES_KEY)).alias("date_key", "_bar"),
+    )
+    return entries.select("symbol", "ingested_at", "date_key", F.to_json("_bar").alias("bar_json"))
+
+
+def series_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The first-level keys of each price pull's daily series, in payload order."""
+    from marketlake.functions import parse_payload
+
+    prices = raw.bronze_prices(spark, root)
+    v = parse_payload("raw_json", strict=False)
+    keys = F.json_object_keys(F.to_json(F.try_variant_get(v, f'$["{models.SERIES_KEY}"]', "variant")))
+    return prices.select("symbol", "ingested_at", keys.alias("date_keys")).where(F.col("date_keys").isNotNull())
+
+
+def _profile_steps(spark: SparkSession, root: str) -> DataFrame:
+    from marketlake.operators import number_runs, with_neighbors, time_bucket
+
+    obs = models.profile_observations(raw.bronze_overview(spark, root)).select("ticker", "pulled_at", *models.TRACKED)
+    with_prev = with_neighbors(
+        obs.withColumn("_attrs", F.struct(*models.TRACKED)),
+        ["ticker"],
+        ["pulled_at", *models.TRACKED],
+        "_attrs",
+        time_bucket("pulled_at"),
+        prev="_prev",
+        next=None,
+    )
+    return with_prev, number_runs(obs, ["ticker"], "pulled_at", models.TRACKED, run="version_id")
+
+
+def previous_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid profile pull with the previous pull's tracked attributes (NULL for a first pull)."""
+    with_prev, _ = _profile_steps(spark, root)
+    prev = F.col("_prev")["v"]
+    return with_prev.select(
+        "ticker", "pulled_at", *models.TRACKED, *[prev[c].alias(f"previous_{c}") for c in models.TRACKED]
+    )
+
+
+def change_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid profile pull flagged 1 when a tracked attribute differs null-safely from the previous pull."""
+    from marketlake.operators import changed
+
+    with_prev, _ = _profile_steps(spark, root)
+    prev = F.col("_prev")["v"]
+    flag = F.when(F.col("_prev").isNull(), F.lit(1)).otherwise(changed(prev, F.col("_attrs"), models.TRACKED).cast("int"))
+    return with_prev.select("ticker", "pulled_at", *models.TRACKED, flag.alias("is_new_version"))
+
+
+def version_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid profile pull with the number of the run of unchanged attributes it belongs to."""
+    _, runs = _profile_steps(spark, root)
+    return runs.select("ticker", "pulled_at", *models.TRACKED, "version_id")
+
+
+def collapse_runs(spark: SparkSession, root: str) -> DataFrame:
+    """One row per run of unchanged attributes with its earliest pull time, before intervals are closed."""
+    from marketlake.operators import collapse_runs as collapse
+
+    _, runs = _profile_steps(spark, root)
+    return collapse(runs, ["ticker"], "pulled_at", models.TRACKED, run="version_id", valid_from="dbt_valid_from")
+
+
+def _lazy_report(spark: SparkSession, root: str, check: str) -> DataFrame:
+    from marketlake.operators.quality import run_checks
+    from marketlake.plans import checks
+
+    prices, overview = _raw(spark, root)
+    frames = {
+        checks.STG_OVERVIEW: models.latest_profiles(overview),
+        checks.STG_DAILY_PRICES: models.daily_prices(prices),
+        checks.DIM_HISTORY: models.company_history(overview),
+        checks.FCT_PRICES: models.price_facts(prices, overview),
+    }
+    parts = [
+        run_checks(frames[name], name, [r for r in checks.SUITE[name] if r.check == check])
+        for name in checks.MODEL_NAMES
+        if any(r.check == check for r in checks.SUITE[name])
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """The not-null assertions of the four models."""
+    return _lazy_report(spark, root, "not_null")
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """The single-column uniqueness assertion (ticker of the latest profiles)."""
+    return _lazy_report(spark, root, "unique")
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """The accepted-exchange assertion of the latest profiles."""
+    return _lazy_report(spark, root, "accepted_values")
+
+
+def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
+    """The (symbol, price_date) key assertions of the daily prices and the facts."""
+    return _lazy_report(spark, root, "unique_combination")
+
+
+def check_between(spark: SparkSession, root: str) -> DataFrame:
+    """The warn-level range assertions (market cap, close, volume)."""
+    return _lazy_report(spark, root, "between")
+
+
+def check_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """The at-least-one-row assertion of the fact table."""
+    return _lazy_report(spark, root, "row_count")

@@ -557,3 +557,26 @@ SELECT model, "check", columns, severity, CAST(failures AS BIGINT) AS failures,
        CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status
 FROM r
 """
+
+
+def _one_check(check: str) -> str:
+    return f"SELECT * FROM ({QUALITY_REPORT}) AS q WHERE \"check\" = '{check}'"
+
+
+CHECK_NOT_NULL = _one_check("not_null")
+CHECK_UNIQUE = _one_check("unique")
+CHECK_ACCEPTED_VALUES = _one_check("accepted_values")
+CHECK_UNIQUE_COMBINATION = _one_check("unique_combination")
+CHECK_BETWEEN = _one_check("between")
+CHECK_ROW_COUNT = _one_check("row_count")
+
+# Raw profile rows whose payload has a Symbol.
+VALID_PAYLOAD_FILTER = f"""
+SELECT ingested_at, source, function, symbol, raw_json FROM bronze_overview WHERE {_SYMBOL} IS NOT NULL
+"""
+
+# Stamp, dataset and label of each accepted response.
+LANDING_LABELS = f"""
+WITH a AS (SELECT *, strftime(timezone('UTC', fetched_at), '%Y%m%dT%H%M%SZ') AS stamp FROM api_responses WHERE {_OUTCOME} = 'accepted')
+SELECT request_id, stamp, lower(function) AS dataset, symbol || '_' || stamp AS label FROM a
+"""

@@ -46,6 +46,14 @@ CASES = {
     "response_outcome_summary": R.RESPONSE_OUTCOME_SUMMARY,
     "landing_inventory": R.LANDING_INVENTORY,
     "quality_report": R.QUALITY_REPORT,
+    "check_not_null": R.CHECK_NOT_NULL,
+    "check_unique": R.CHECK_UNIQUE,
+    "check_accepted_values": R.CHECK_ACCEPTED_VALUES,
+    "check_unique_combination": R.CHECK_UNIQUE_COMBINATION,
+    "check_between": R.CHECK_BETWEEN,
+    "check_row_count": R.CHECK_ROW_COUNT,
+    "valid_payload_filter": R.VALID_PAYLOAD_FILTER,
+    "landing_labels": R.LANDING_LABELS,
 }
 
 
