@@ -297,10 +297,15 @@ def _matched_facts(spark: SparkSession, root: str) -> DataFrame:
     return audits.matched_facts(models.daily_prices(prices), models.effective_history(overview))
 
 
+def _tickers(overview: DataFrame) -> DataFrame:
+    """Tickers that have a profile history: those of the valid profile pulls."""
+    return models.profile_observations(overview).select("ticker").distinct()
+
+
 def unmatched_prices(spark: SparkSession, root: str) -> DataFrame:
     prices, overview = _raw(spark, root)
     facts = audits.matched_facts(models.daily_prices(prices), models.effective_history(overview))
-    return audits.unmatched_prices(facts, models.company_history(overview))
+    return audits.unmatched_prices(facts, _tickers(overview))
 
 
 def fact_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -315,9 +320,7 @@ def symbol_coverage(spark: SparkSession, root: str) -> DataFrame:
     prices, overview = _raw(spark, root)
     daily = models.daily_prices(prices)
     facts = audits.matched_facts(daily, models.effective_history(overview))
-    return audits.symbol_coverage(
-        daily, models.price_observations(prices), models.company_history(overview), facts
-    )
+    return audits.symbol_coverage(daily, models.price_observations(prices), _tickers(overview), facts)
 
 
 def pull_profile_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -336,7 +339,9 @@ def null_field_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def out_of_range_values(spark: SparkSession, root: str) -> DataFrame:
     prices, overview = _raw(spark, root)
-    return audits.out_of_range_values(models.company_history(overview), models.price_facts(prices, overview))
+    effective = models.effective_history(overview)
+    facts = models.facts_from(models.daily_prices(prices), effective)
+    return audits.out_of_range_values(effective.select(*models.HISTORY_COLUMNS), facts)
 
 
 def exchange_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -417,10 +417,15 @@ def matched_facts(prices: DataFrame, effective: DataFrame) -> DataFrame:
     return joined.select(*models.FACT_COLUMNS, F.coalesce("_matched", F.lit(False)).alias("_matched"))
 
 
-def unmatched_prices(facts: DataFrame, history: DataFrame) -> DataFrame:
-    """Bars that matched no profile version, with a reason."""
-    tickers = history.select(F.col("ticker").alias("_exact")).distinct()
-    normal = history.select(F.upper(_trim_ws(F.col("ticker"))).alias("_norm")).distinct()
+def unmatched_prices(facts: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Bars that matched no profile version, with a reason.
+
+    ``tickers`` holds the tickers of the history in a ``ticker`` column; every
+    valid profile pull's ticker has a version, so the tickers of the valid
+    pulls will do.
+    """
+    normal = tickers.select(F.upper(_trim_ws(F.col("ticker"))).alias("_norm")).distinct()
+    tickers = tickers.select(F.col("ticker").alias("_exact")).distinct()
     lost = facts.where(~F.col("_matched")).select("symbol", "price_date", "close_price")
     lost = lost.join(tickers, lost["symbol"] == tickers["_exact"], "left")
     lost = lost.join(normal, F.upper(_trim_ws(lost["symbol"])) == normal["_norm"], "left")
@@ -453,8 +458,11 @@ def lookahead_facts(facts: DataFrame) -> DataFrame:
     )
 
 
-def symbol_coverage(prices: DataFrame, observations: DataFrame, history: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per symbol: its date range, pulls behind it, and how it meets profiles."""
+def symbol_coverage(prices: DataFrame, observations: DataFrame, tickers: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per symbol: its date range, pulls behind it, and how it meets profiles.
+
+    ``tickers`` holds the tickers of the history in a ``ticker`` column.
+    """
     span = prices.groupBy("symbol").agg(
         F.min("price_date").alias("first_date"),
         F.max("price_date").alias("last_date"),
@@ -463,7 +471,7 @@ def symbol_coverage(prices: DataFrame, observations: DataFrame, history: DataFra
     pulls = observations.select("symbol", "ingested_at_ts").distinct().groupBy("symbol").agg(
         F.count(F.lit(1)).alias("pulls")
     )
-    tickers = history.select(F.col("ticker").alias("_t")).distinct().withColumn("has_profile", F.lit(True))
+    tickers = tickers.select(F.col("ticker").alias("_t")).distinct().withColumn("has_profile", F.lit(True))
     fact_counts = facts.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("fact_rows"), F.count_if(~F.col("_matched")).alias("unmatched_days")
     )

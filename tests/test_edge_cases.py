@@ -88,7 +88,7 @@ def test_symbols_compare_exactly(spark):
     reasons = audits.unmatched_prices(audits.matched_facts(
         models.daily_prices(bronze(spark, [price_row("20240106T210000Z", "aaa", {"2024-01-02": "1"})])),
         models.effective_history(bronze(spark, [profile_row("20240105T210000Z", "AAA")])),
-    ), models.company_history(bronze(spark, [profile_row("20240105T210000Z", "AAA")]))).collect()
+    ), models.company_history(bronze(spark, [profile_row("20240105T210000Z", "AAA")])).select("ticker")).collect()
     assert [r.reason for r in reasons] == ["near_miss"]
 
 
