@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from marketlake.sources import landing
 from marketlake.sources.bronze import RawStore, load_landing
 from marketlake.sources.raw import BRONZE_SCHEMA, RESPONSES_SCHEMA
 
+log = logging.getLogger(__name__)
+
 
 def _start(stream: DataFrame, handle, checkpoint: str, available_now: bool, name: str | None = None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -208,6 +211,11 @@ def monitor_batch(spark: SparkSession, store: ModelStore, location: str, batch_i
             rows.extend(checks.check_model(table.read(), name).collect())
     if not rows:
         return
+    for r in rows:
+        if r["status"] == "error":
+            log.error("batch %s: %s %s(%s) failed %s rows", batch_id, r["model"], r["check"], r["columns"], r["failures"])
+        elif r["status"] == "warn":
+            log.warning("batch %s: %s %s(%s) warns on %s rows", batch_id, r["model"], r["check"], r["columns"], r["failures"])
     report = spark.createDataFrame(rows, REPORT_SCHEMA).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     report.write.mode("overwrite").parquet(f"{location.rstrip('/')}/batch={batch_id}")
 
