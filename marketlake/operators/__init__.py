@@ -3,7 +3,7 @@
 from marketlake.operators.latest import latest_per_key
 from marketlake.operators.sequence import time_bucket, month_bucket, with_neighbors, changed
 from marketlake.operators.history import number_runs, collapse_runs, close_intervals, scd2
-from marketlake.operators.asof import effective_starts, point_in_time_join, as_of
+from marketlake.operators.asof import effective_starts, point_in_time_join, as_of, latest_as_of
 
 __all__ = [
     "latest_per_key",
@@ -18,4 +18,5 @@ __all__ = [
     "effective_starts",
     "point_in_time_join",
     "as_of",
+    "latest_as_of",
 ]

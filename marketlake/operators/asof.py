@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.sequence import month_bucket
@@ -94,3 +94,72 @@ def as_of(dim: DataFrame, at, valid_from: str, valid_to: str) -> DataFrame:
     return dim.where(
         (F.col(valid_from) <= at) & (F.col(valid_to).isNull() | (at < F.col(valid_to)))
     )
+
+
+def latest_as_of(
+    facts: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    at: str,
+    start: str,
+    bucket_seconds: int | None = None,
+) -> DataFrame:
+    """Attach to each fact the dimension row with the latest ``start`` at or before ``at``.
+
+    This is the as-of lookup for a dimension whose rows per key form
+    contiguous half-open intervals ``[start, next start)``, as a type 2
+    history does once its zero-length versions are left out. Rows with a NULL
+    ``start`` never match; facts with a NULL ``at`` or key match nothing.
+
+    Instead of comparing facts with versions, both are merged into one time
+    line per key and the latest version is carried forward, so the work is
+    linear in the rows of a key. The time line is cut into buckets (scanned
+    in parallel) and the version in force at the start of each bucket comes
+    from a small per-bucket summary. Dimension columns other than the key
+    are added to the facts; they must not share names with fact columns.
+    """
+    from marketlake.operators.sequence import DEFAULT_BUCKET_SECONDS, time_bucket
+
+    seconds = bucket_seconds or DEFAULT_BUCKET_SECONDS
+    fact_cols = facts.columns
+    dim_cols = [c for c in dim.columns if c != dim_key]
+    fact_type = facts.select(F.struct(*fact_cols).alias("s")).schema["s"].dataType
+    dim_type = dim.select(F.struct(*dim_cols).alias("s")).schema["s"].dataType
+
+    events = facts.select(
+        F.col(fact_key).alias("_k"),
+        F.col(at).cast("timestamp").alias("_t"),
+        F.lit(1).alias("_kind"),
+        F.struct(*fact_cols).alias("_fact"),
+        F.lit(None).cast(dim_type).alias("_ver"),
+    ).unionByName(
+        dim.where(F.col(start).isNotNull()).select(
+            F.col(dim_key).alias("_k"),
+            F.col(start).cast("timestamp").alias("_t"),
+            F.lit(0).alias("_kind"),
+            F.lit(None).cast(fact_type).alias("_fact"),
+            F.struct(*dim_cols).alias("_ver"),
+        )
+    )
+    events = events.withColumn("_b", time_bucket("_t", seconds)).repartition("_k", "_b")
+    # A version starting at the fact's instant already holds it: versions sort first.
+    w = (
+        Window.partitionBy("_k", "_b")
+        .orderBy(F.col("_t").asc_nulls_first(), "_kind")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    events = events.withColumn("_cur", F.last("_ver", ignorenulls=True).over(w))
+
+    edges = events.groupBy("_k", "_b").agg(
+        F.max(F.when(F.col("_kind") == 0, F.struct("_t", "_ver")))["_ver"].alias("_last")
+    )
+    before = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    edges = edges.select("_k", "_b", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+
+    hits = events.where(F.col("_kind") == 1).join(edges, ["_k", "_b"], "left")
+    found = F.when(F.col("_t").isNotNull(), F.coalesce(F.col("_cur"), F.col("_carry")))
+    return hits.select(
+        *[F.col("_fact")[c].alias(c) for c in fact_cols],
+        *[found[c].alias(c) for c in dim_cols],
+    )

@@ -26,6 +26,7 @@ from marketlake.functions import (
 from marketlake.functions.payloads import is_object
 from marketlake.operators import (
     as_of,
+    latest_as_of,
     latest_per_key,
     point_in_time_join,
     scd2,
@@ -490,13 +491,22 @@ def symbol_coverage(prices: DataFrame, observations: DataFrame, tickers: DataFra
 
 
 def pull_profile_as_of(prices: DataFrame, history: DataFrame) -> DataFrame:
-    """Each raw price pull with the profile version current at its exact time."""
+    """Each raw price pull with the profile version current at its exact time.
+
+    History intervals are contiguous and half-open, so once versions of zero
+    length (which hold no instant) are left out, the version holding a time is
+    the one with the latest start at or before it: an as-of lookup that stays
+    linear even for a ticker with a very large number of pulls and versions.
+    """
     pulls = prices.select("symbol", pull_time("ingested_at").alias("pulled_at")).where(F.col("pulled_at").isNotNull())
-    dim = history.select(
-        "ticker", "company_name", "sector", "exchange", "market_cap",
-        F.col("dbt_valid_from").alias("version_from"), F.col("dbt_valid_to").alias("_version_to"),
+    holding = history.where(
+        F.col("dbt_valid_from").isNotNull()
+        & (F.col("dbt_valid_to").isNull() | (F.col("dbt_valid_from") < F.col("dbt_valid_to")))
+    )
+    dim = holding.select(
+        "ticker", "company_name", "sector", "exchange", "market_cap", F.col("dbt_valid_from").alias("version_from")
     )
-    joined = point_in_time_join(pulls, dim, "symbol", "ticker", "pulled_at", "version_from", "_version_to", how="left")
+    joined = latest_as_of(pulls, dim, "symbol", "ticker", "pulled_at", "version_from")
     return joined.select("symbol", "pulled_at", "company_name", "sector", "exchange", "market_cap", "version_from")
 
 

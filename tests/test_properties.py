@@ -91,3 +91,28 @@ def test_point_in_time_join_equals_nested_loop(spark, facts, dims):
         return tuple(_key(v) for v in r)
 
     assert sorted((tuple(r) for r in got), key=key) == sorted(want, key=key)
+
+
+pull_rows = st.lists(st.tuples(st.sampled_from(["S1", "S2", None]), times), max_size=20)
+start_sets = st.lists(st.tuples(st.sampled_from(["S1", "S2"]), times.filter(lambda t: t is not None)), max_size=10)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(pulls=pull_rows, starts=start_sets)
+def test_latest_as_of_equals_brute_force(spark, pulls, starts):
+    from marketlake.operators import latest_as_of
+
+    # One version per distinct start and key, numbered in time order.
+    versions = sorted(set(starts), key=lambda r: (r[0], r[1]))
+    dim_rows = [(k, t, i) for i, (k, t) in enumerate(versions)]
+    f = spark.createDataFrame(pulls, "symbol string, t timestamp")
+    d = spark.createDataFrame(dim_rows, "ticker string, start timestamp, version int")
+    got = latest_as_of(f, d, "symbol", "ticker", "t", "start", bucket_seconds=HOUR).select("symbol", "t", "version").collect()
+    want = []
+    for s, t in pulls:
+        held = [v for k, st_, v in dim_rows if k == s and t is not None and st_ <= t]
+        best = max(held, key=lambda v: dim_rows[v][1]) if held else None
+        want.append((s, t, best))
+    assert sorted((tuple(r) for r in got), key=lambda r: tuple(_key(v) for v in r)) == sorted(
+        want, key=lambda r: tuple(_key(v) for v in r)
+    )
