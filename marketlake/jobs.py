@@ -428,15 +428,16 @@ def series_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _profile_steps(spark: SparkSession, root: str) -> DataFrame:
-    from marketlake.operators import number_runs, with_neighbors, time_bucket
+    from marketlake.operators import number_runs
+    from marketlake.operators.history import neighbors_in_time
 
     obs = models.profile_observations(raw.bronze_overview(spark, root)).select("ticker", "pulled_at", *models.TRACKED)
-    with_prev = with_neighbors(
+    with_prev = neighbors_in_time(
         obs.withColumn("_attrs", F.struct(*models.TRACKED)),
         ["ticker"],
-        ["pulled_at", *models.TRACKED],
+        "pulled_at",
+        models.TRACKED,
         "_attrs",
-        time_bucket("pulled_at"),
         prev="_prev",
         next=None,
     )

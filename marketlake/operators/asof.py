@@ -127,7 +127,11 @@ def latest_as_of(
     fact_type = facts.select(F.struct(*fact_cols).alias("s")).schema["s"].dataType
     dim_type = dim.select(F.struct(*dim_cols).alias("s")).schema["s"].dataType
 
-    events = facts.select(
+    # Facts without a time match nothing and skip the scan.
+    timeless = facts.where(F.col(at).isNull()).select(
+        *fact_cols, *[F.lit(None).cast(dim_type[c].dataType).alias(c) for c in dim_cols]
+    )
+    events = facts.where(F.col(at).isNotNull()).select(
         F.col(fact_key).alias("_k"),
         F.col(at).cast("timestamp").alias("_t"),
         F.lit(1).alias("_kind"),
@@ -158,8 +162,9 @@ def latest_as_of(
     edges = edges.select("_k", "_b", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
 
     hits = events.where(F.col("_kind") == 1).join(edges, ["_k", "_b"], "left")
-    found = F.when(F.col("_t").isNotNull(), F.coalesce(F.col("_cur"), F.col("_carry")))
-    return hits.select(
+    found = F.coalesce(F.col("_cur"), F.col("_carry"))
+    timed = hits.select(
         *[F.col("_fact")[c].alias(c) for c in fact_cols],
         *[found[c].alias(c) for c in dim_cols],
     )
+    return timed.unionByName(timeless)

@@ -8,7 +8,8 @@ validity starts at its earliest observation and ends where the next version
 starts (half-open); the last version of a key is current.
 
 Rows that share a time are ordered by their attributes (NULLs first), so that
-the result is repeatable. A return to an earlier state (A, B, A) is a new
+the result is repeatable; rows without a time come first, ordered by a hash of
+their attributes and then the attributes. A return to an earlier state (A, B, A) is a new
 version, not a reopening of the old one.
 
 All ordered steps run per (key, time bucket) and are stitched at bucket edges
@@ -27,10 +28,41 @@ from marketlake.operators.sequence import (
     DEFAULT_BUCKET_SECONDS,
     _join_null_safe,
     changed,
+    null_rank,
     time_bucket,
     with_neighbors,
 )
 
+NULL_RANK = "_null_rank"
+
+
+def neighbors_in_time(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    tiebreak: Sequence[str],
+    value: str,
+    prev: str | None = "_prev",
+    next: str | None = "_next",
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Previous and next ``value`` per key in time order (see ``with_neighbors``).
+
+    The order is ``ts`` (NULLs first, spread by ``null_rank`` of ``tiebreak``),
+    then ``tiebreak``: the order every step of the type 2 history uses.
+    """
+    x = df.withColumn(NULL_RANK, null_rank(ts, tiebreak))
+    out = with_neighbors(
+        x,
+        keys,
+        [ts, NULL_RANK, *tiebreak],
+        value,
+        time_bucket(ts, bucket_seconds, F.col(NULL_RANK)),
+        prev=prev,
+        next=next,
+    )
+    return out.drop(NULL_RANK)
+
 
 def number_runs(
     df: DataFrame,
@@ -47,7 +79,7 @@ def number_runs(
     """
     b = "_bucket"
     attrs = F.struct(*[F.col(c) for c in tracked])
-    order = [F.col(ts).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tracked]
+    order = [F.col(ts).asc_nulls_first(), F.col(NULL_RANK)] + [F.col(c).asc_nulls_first() for c in tracked]
     w = Window.partitionBy(*keys, b).orderBy(*order)
     # A range frame gives identical rows the same count whatever order they
     # come in; only one of them can carry the change.
@@ -56,7 +88,8 @@ def number_runs(
     # One shuffle by (key, bucket) feeds both the scan and its edge summary,
     # so Spark reuses it instead of computing the input twice.
     x = (
-        df.withColumn(b, time_bucket(ts, bucket_seconds))
+        df.withColumn(NULL_RANK, null_rank(ts, tracked))
+        .withColumn(b, time_bucket(ts, bucket_seconds, F.col(NULL_RANK)))
         .repartition(*keys, b)
         .withColumn("_prev_attrs", F.lag(attrs).over(w))
         .withColumn(
@@ -69,7 +102,7 @@ def number_runs(
     )
 
     # Per bucket: its first and last state and the changes inside it.
-    ranked = F.struct(F.col(ts), *[F.col(c) for c in tracked])
+    ranked = F.struct(F.col(ts), F.col(NULL_RANK), *[F.col(c) for c in tracked])
     edges = x.groupBy(*keys, b).agg(
         F.min(ranked).alias("_first"),
         F.max(ranked).alias("_last"),
@@ -98,7 +131,7 @@ def number_runs(
     out = _join_null_safe(x, edges, [*keys, b])
     return out.withColumn(
         run, (F.col("_offset") + F.col("_opens") + F.col("_changes_so_far")).cast("long")
-    ).drop(b, "_prev_attrs", "_change", "_changes_so_far", "_opens", "_offset")
+    ).drop(b, NULL_RANK, "_prev_attrs", "_change", "_changes_so_far", "_opens", "_offset")
 
 
 def collapse_runs(
@@ -130,19 +163,20 @@ def close_intervals(
     """End each version where the next version of its key starts.
 
     The next version is the next in ``valid_from`` order (NULLs first, ties by
-    ``tiebreak``). The last version gets a NULL end and, when ``current`` is
+    ``tiebreak``; see ``neighbors_in_time``). The last version gets a NULL end and, when ``current`` is
     given, is flagged current. With ``predecessor_from``, also adds the
     previous version's ``valid_from`` as a one-field struct (``v``), NULL when
     there is no previous version.
     """
-    x = with_neighbors(
+    x = neighbors_in_time(
         versions,
         keys,
-        [valid_from, *tiebreak],
         valid_from,
-        time_bucket(valid_from, bucket_seconds),
+        tiebreak,
+        valid_from,
         prev="_prev" if predecessor_from else None,
         next="_next",
+        bucket_seconds=bucket_seconds,
     )
     x = x.withColumn(valid_to, F.col("_next")["v"]).drop("_next")
     if current:

@@ -7,8 +7,10 @@ fixed time buckets, scan each (key, bucket) on its own, and stitch the bucket
 edges with a small per-bucket summary. The result equals a window over the
 whole key ordered the same way.
 
-Orders are ascending with NULLs first; NULL times fall in a bucket of their
-own that sorts before all others.
+Orders are ascending with NULLs first. Rows with a NULL time come before all
+others; among themselves their order is free, so they are spread over
+``NULL_SPLITS`` buckets of their own by a hash of their values and ordered by
+that bucket first. A key whose times are mostly unreadable is then split too.
 """
 
 from __future__ import annotations
@@ -18,17 +20,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bucket of NULL times: before every real bucket.
+# First bucket of NULL times: before every real bucket.
 NULL_BUCKET = -(2**62)
+# Number of buckets NULL-time rows of one key are spread over.
+NULL_SPLITS = 64
 
 # Default width of a time bucket: 30 days.
 DEFAULT_BUCKET_SECONDS = 30 * 24 * 3600
 
 
-def time_bucket(ts, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
-    """Bucket number of a timestamp; NULL times get the first bucket."""
+def null_rank(ts, values) -> Column:
+    """Order of a NULL-time row among NULL-time rows: a hash of ``values`` in
+    ``[0, NULL_SPLITS)``; 0 for rows with a time."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.coalesce(F.floor(F.unix_seconds(ts) / F.lit(seconds)), F.lit(NULL_BUCKET)).cast("long")
+    cols = [F.col(c) if isinstance(c, str) else c for c in values]
+    return F.when(ts.isNull(), F.pmod(F.xxhash64(*cols), F.lit(NULL_SPLITS))).otherwise(F.lit(0)).cast("int")
+
+
+def time_bucket(ts, seconds: int = DEFAULT_BUCKET_SECONDS, rank=None) -> Column:
+    """Bucket number of a timestamp; NULL times get the first buckets.
+
+    ``rank`` (see ``null_rank``) spreads NULL-time rows over several buckets.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    null_bucket = F.lit(NULL_BUCKET) + (F.lit(0) if rank is None else rank)
+    return F.coalesce(F.floor(F.unix_seconds(ts) / F.lit(seconds)), null_bucket).cast("long")
 
 
 def month_bucket(d) -> Column:

@@ -30,9 +30,8 @@ from marketlake.operators import (
     latest_per_key,
     point_in_time_join,
     scd2,
-    time_bucket,
-    with_neighbors,
 )
+from marketlake.operators.history import neighbors_in_time
 from marketlake.plans import checks, models
 from marketlake.plans.models import BAR, BAR_FIELDS, SERIES_KEY, TRACKED, VOLUME_FIELD
 
@@ -284,12 +283,12 @@ def exchange_history(overview: DataFrame) -> DataFrame:
 
 def profile_change_log(history: DataFrame) -> DataFrame:
     """Attribute changes from each version's predecessor, one row per attribute."""
-    with_prev = with_neighbors(
+    with_prev = neighbors_in_time(
         history.withColumn("_attrs", F.struct(*TRACKED)),
         ["ticker"],
-        ["dbt_valid_from", *TRACKED],
+        "dbt_valid_from",
+        TRACKED,
         "_attrs",
-        time_bucket("dbt_valid_from"),
         prev="_prev",
         next=None,
     ).where(F.col("_prev").isNotNull())
@@ -344,12 +343,12 @@ def profile_consistency(latest: DataFrame, current: DataFrame) -> DataFrame:
 
 def history_integrity(history: DataFrame) -> DataFrame:
     """Per ticker, the invariants of the type 2 history."""
-    with_next = with_neighbors(
+    with_next = neighbors_in_time(
         history,
         ["ticker"],
-        ["dbt_valid_from", *TRACKED],
         "dbt_valid_from",
-        time_bucket("dbt_valid_from"),
+        TRACKED,
+        "dbt_valid_from",
         prev=None,
         next="_next",
     )

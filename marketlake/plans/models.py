@@ -28,9 +28,8 @@ from marketlake.operators import (
     latest_per_key,
     point_in_time_join,
     scd2,
-    time_bucket,
-    with_neighbors,
 )
+from marketlake.operators.history import neighbors_in_time
 
 # Profile columns and the payload keys they come from.
 PROFILE_FIELDS = [
@@ -207,14 +206,8 @@ def add_effective(history: DataFrame) -> DataFrame:
     Used on a stored history; ``effective_history`` computes the same columns
     in the pass that closes the intervals.
     """
-    with_pred = with_neighbors(
-        history,
-        ["ticker"],
-        ["dbt_valid_from", *TRACKED],
-        "dbt_valid_from",
-        time_bucket("dbt_valid_from"),
-        prev="_pred",
-        next=None,
+    with_pred = neighbors_in_time(
+        history, ["ticker"], "dbt_valid_from", TRACKED, "dbt_valid_from", prev="_pred", next=None
     )
     hist = effective_starts(with_pred, "dbt_valid_from", "_pred")
     return hist.select(

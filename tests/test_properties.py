@@ -30,11 +30,28 @@ def _key(v):
     return (v is not None, v)
 
 
-def brute_scd2(rows):
+def null_ranks(spark):
+    """The hash rank that orders NULL-time rows, for every attribute pair used here."""
+    from pyspark.sql import functions as F
+
+    from marketlake.operators.sequence import null_rank
+
+    pairs = [(a, b) for a in ["a", "b", None] for b in [1, 2, None]]
+    df = spark.createDataFrame(pairs, "a string, b int").select(
+        "a", "b", null_rank(F.lit(None).cast("timestamp"), ["a", "b"]).alias("r")
+    )
+    return {(r.a, r.b): r.r for r in df.collect()}
+
+
+def brute_scd2(rows, ranks):
     """Plain per-key scan: the rule written out row by row."""
+
+    def order(t, a, b):
+        return (_key(t), ranks[(a, b)] if t is None else 0, _key(a), _key(b))
+
     out = []
     for k, grp in itertools.groupby(sorted(rows, key=lambda r: r[0]), key=lambda r: r[0]):
-        seq = sorted(grp, key=lambda r: (_key(r[1]), _key(r[2]), _key(r[3])))
+        seq = sorted(grp, key=lambda r: order(r[1], r[2], r[3]))
         runs, prev = [], object()
         for _, t, a, b in seq:
             if (a, b) != prev:
@@ -45,7 +62,7 @@ def brute_scd2(rows):
         for a, b, ts in runs:
             real = [t for t in ts if t is not None]
             versions.append((a, b, min(real) if real else None))
-        versions.sort(key=lambda v: (_key(v[2]), _key(v[0]), _key(v[1])))
+        versions.sort(key=lambda v: order(v[2], v[0], v[1]))
         for i, (a, b, start) in enumerate(versions):
             end = versions[i + 1][2] if i + 1 < len(versions) else None
             out.append((k, a, b, start, end, end is None))
@@ -58,7 +75,7 @@ def test_scd2_equals_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "k string, t timestamp, a string, b int")
     got = scd2(df, ["k"], "t", ["a", "b"], bucket_seconds=HOUR).collect()
     got = sorted((tuple(r) for r in got), key=lambda r: tuple(_key(v) for v in r))
-    assert got == brute_scd2(rows)
+    assert got == brute_scd2(rows, null_ranks(spark))
 
 
 dates = st.integers(0, 120).map(lambda d: dt.date(2023, 11, 1) + dt.timedelta(days=d))
