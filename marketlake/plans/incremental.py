@@ -71,7 +71,8 @@ class PartitionedTable:
         return [r[0] for r in df.select(self.part_of.alias("_p")).distinct().collect()]
 
     def write_all(self, df: DataFrame) -> None:
-        df.withColumn(self.part, self.part_of).write.mode("overwrite").partitionBy(self.part).parquet(self.path)
+        """Create the table from ``df``; an existing table is never written over."""
+        df.withColumn(self.part, self.part_of).write.mode("errorifexists").partitionBy(self.part).parquet(self.path)
 
     def replace_parts(self, df: DataFrame) -> None:
         """Overwrite just the partitions that rows of ``df`` fall in."""
