@@ -580,3 +580,33 @@ LANDING_LABELS = f"""
 WITH a AS (SELECT *, strftime(timezone('UTC', fetched_at), '%Y%m%dT%H%M%SZ') AS stamp FROM api_responses WHERE {_OUTCOME} = 'accepted')
 SELECT request_id, stamp, lower(function) AS dataset, symbol || '_' || stamp AS label FROM a
 """
+
+_OBS_ORDER = f"pulled_at NULLS FIRST, {_TRACKED_ASC}"
+
+# Each valid pull flagged 1 when it starts a new run.
+CHANGE_FLAG = f"""
+SELECT ticker, pulled_at, {_TRACKED},
+       CASE WHEN row_number() OVER w = 1 OR {_CHANGED} THEN 1 ELSE 0 END AS is_new_version
+FROM ({PROFILE_OBSERVATIONS}) AS o
+WINDOW w AS (PARTITION BY ticker ORDER BY {_OBS_ORDER})
+"""
+
+# Each valid pull with the previous pull's tracked attributes.
+PREVIOUS_STATE = f"""
+SELECT ticker, pulled_at, {_TRACKED},
+       {", ".join(f"lag({c}) OVER w AS previous_{c}" for c in _TRACKED.split(", "))}
+FROM ({PROFILE_OBSERVATIONS}) AS o
+WINDOW w AS (PARTITION BY ticker ORDER BY {_OBS_ORDER})
+"""
+
+# Each valid pull with the number of its run.
+VERSION_NUMBERS = f"""
+SELECT ticker, pulled_at, {_TRACKED},
+       CAST(sum(is_new_version) OVER (PARTITION BY ticker ORDER BY {_OBS_ORDER}) AS BIGINT) AS version_id
+FROM ({CHANGE_FLAG}) AS f
+"""
+
+# One row per run with its earliest pull time.
+COLLAPSE_RUNS = f"""
+SELECT ticker, {_TRACKED}, dbt_valid_from FROM ({COMPANY_HISTORY}) AS h
+"""

@@ -54,6 +54,10 @@ CASES = {
     "check_row_count": R.CHECK_ROW_COUNT,
     "valid_payload_filter": R.VALID_PAYLOAD_FILTER,
     "landing_labels": R.LANDING_LABELS,
+    "change_flag": R.CHANGE_FLAG,
+    "previous_state": R.PREVIOUS_STATE,
+    "version_numbers": R.VERSION_NUMBERS,
+    "collapse_runs": R.COLLAPSE_RUNS,
 }
 
 
