@@ -220,22 +220,31 @@ def _mark(parts: list[list[np.ndarray]], blocks: np.ndarray, length: int) -> lis
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes in lexicographic order, by doubling the sorted depth."""
+    """The starts of all suffixes in lexicographic order.
+
+    The sorted depth doubles each time, and only suffixes that still tie are
+    sorted again. Ranks are the places of the first suffix of each tie.
+    """
     padded = np.concatenate([text, np.zeros(8, np.uint8)])
     key = np.ndarray(len(text), ">u8", padded, strides=(1,)).astype(np.uint64)
-    depth = 8
-    while True:
-        order = np.argsort(key)
-        ordered = key[order]
-        new = np.ones(len(text), np.uint64)
-        new[1:] = ordered[1:] != ordered[:-1]
-        rank = np.empty(len(text), np.uint64)
-        rank[order] = np.cumsum(new)
-        if len(text) == 0 or rank[order[-1]] == len(text):
-            return order
-        key = rank << np.uint64(32)
-        key[:-depth] |= rank[depth:]
+    order = np.argsort(key)
+    key = key[order]
+    rank = np.zeros(len(text) + 1, np.int64)
+    places, found, depth = np.arange(len(text)), order, 8
+    while len(places):
+        new = np.ones(len(key) + 1, bool)
+        new[1:-1] = key[1:] != key[:-1]
+        first = np.maximum.accumulate(np.where(new[:-1], np.arange(len(key)), 0))
+        rank[found] = places[first] + 1
+        tied = ~(new[:-1] & new[1:])
+        places = places[tied]
+        found = order[places]
+        key = rank[found] << 32 | rank[np.minimum(found + depth, len(text))]
+        by = np.argsort(key)
+        key, found = key[by], found[by]
+        order[places] = found
         depth *= 2
+    return order
 
 
 def repeated(text: np.ndarray, length: int) -> np.ndarray:
