@@ -3,17 +3,33 @@
 Tokenizers of this kind never join text across the start of white space, so
 the ids of a text are those of its pieces, cut before single spaces and line
 ends. Each new piece goes through the library once and its ids are remembered,
-which saves most of the work on natural text.
+which saves most of the work on natural text. Pieces that are one word, with or
+without marks after it, go straight to the library's model.
 """
 
 from __future__ import annotations
 
 import functools
 import os
+import re
 from array import array
 
 # Remembered pieces; about 200 bytes each.
-MOST_PIECES = 800_000
+MOST_PIECES = 1_200_000
+_WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@[-^`{-~]*)").fullmatch
+
+
+def _byte_alphabet() -> dict[int, int]:
+    """The characters that stand for bytes in byte-level vocabularies.
+
+    Printable bytes stand for themselves, the others for characters from 256 on.
+    """
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in plain]
+    return {byte: 256 + i for i, byte in enumerate(others)}
+
+
+_BYTES = _byte_alphabet()
 
 
 class Encoder:
@@ -29,6 +45,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes | None] = {}
+        self._marks = {"": b""}
+        self._before = self._word_prefix()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text (null counts as empty) as 32-bit integers."""
@@ -37,10 +55,7 @@ class Encoder:
         heads = self._library([p[0] for p in pieces])
         if len(self._known) > MOST_PIECES:
             self._known.clear()
-        new = list(set().union(*pieces).difference(self._known))
-        self._known.update(zip(new, self._library([p if p[:1] == "\n" else f" {p}" for p in new])))
-        # Cuts next to more white space could change the ids.
-        self._known.update((p, None) for p in new if not p or p[-1].isspace() or p[0] != "\n" and p[0].isspace())
+        self._learn(set().union(*pieces).difference(self._known))
         known, out = self._known.__getitem__, []
         for text, head, parts in zip(texts, heads, pieces):
             found = list(map(known, parts[1:]))
@@ -50,6 +65,46 @@ class Encoder:
                 out.append(head + b"".join(found))
         return out
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of new pieces."""
+        known, rest = self._known, []
+        matches = [(piece, _WORD_AND_MARKS(piece)) for piece in pieces]
+        words = iter(self._normal([match[1] for _, match in matches if match]))
+        for piece, match in matches:
+            if match and (word := self._word(next(words))) is not None:
+                if match[2] not in self._marks:
+                    self._marks[match[2]] = self._library([match[2]])[0]
+                known[piece] = word + self._marks[match[2]]
+            elif not piece or piece[-1].isspace() or piece[0] != "\n" and piece[0].isspace():
+                # Cuts next to more white space could change the ids.
+                known[piece] = None
+            else:
+                rest.append(piece)
+        known.update(zip(rest, self._library([p if p[0] == "\n" else f" {p}" for p in rest])))
+
+    def _normal(self, words: list[str]) -> list[str]:
+        """Words as the tokenizer normalises them, all in one call."""
+        if not self._tokenizer.normalizer or not words:
+            return words
+        found = self._tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")
+        return found if len(found) == len(words) else [""] * len(words)
+
+    def _word_prefix(self) -> str | None:
+        """What the model sees before a word that follows a space; None if it does not see words whole."""
+        normal, split = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if split is None:
+            return None
+        parts = split.pre_tokenize_str(normal.normalize_str(" é") if normal else " é")
+        ending = "é".encode().decode("latin-1").translate(_BYTES)
+        return parts[0][0].removesuffix(ending) if len(parts) == 1 and parts[0][0].endswith(ending) else None
+
+    def _word(self, word: str) -> bytes | None:
+        """The ids of a normalised word that follows a space; None if it is not all letters."""
+        if self._before is None or not word.isalpha():
+            return None
+        seen = self._before + word.encode().decode("latin-1").translate(_BYTES)
+        return array("I", [token.id for token in self._tokenizer.model.tokenize(seen)]).tobytes()
+
     def _library(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
