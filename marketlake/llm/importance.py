@@ -20,10 +20,11 @@ from marketlake.llm.tables import stored
 from marketlake.llm.words import join_hashes, mix, slices, split_words
 
 BUCKETS = 1 << 14
-# The model of good texts is fitted on this many at most, those whose ids have
-# the smallest hashes.
-EXAMPLES = 20_000
-# k is the number of texts whose ratio is above that of this share of the examples.
+# At most this many good texts are examples, those whose ids have the smallest
+# hashes. The model is fitted on every other one.
+EXAMPLES = 40_000
+# k is the number of texts whose ratio is above that of this share of the
+# examples that the model has not seen.
 STRICTNESS = 0.01
 _BINS = 4096
 
@@ -73,7 +74,7 @@ def resample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     good = good.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES)
     examples = np.array([row.doc_id for row in good.collect()], np.int64)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    ratio = _log_ratio(docs, examples)
+    ratio, unseen = _log_ratio(docs, examples[::2]), examples[1::2]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -81,7 +82,7 @@ def resample(docs: DataFrame, labels: DataFrame) -> DataFrame:
             sums = np.bincount(row, ratio[bucket], minlength=batch.num_rows)
             ids = batch["doc_id"].fill_null(-1).to_numpy()
             even = ((mix(ids.view(np.uint64) + np.uint64(1)) >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53
-            example = pa.array(np.isin(ids, examples))
+            example = pa.array(np.isin(ids, unseen))
             yield pa.record_batch([batch["doc_id"], pa.array(sums), pa.array(sums - np.log(-np.log(even))), example], ["doc_id", "log_ratio", "priority", "example"])
 
     scored = stored(docs.mapInArrow(score, "doc_id long, log_ratio double, priority double, example boolean"), "ratios")
