@@ -10,7 +10,9 @@ from marketlake.functions.casts import (
     PRICE_TYPE,
 )
 from marketlake.functions.payloads import (
+    is_json,
     parse_payload,
+    require_json,
     json_scalar,
     has_key,
     object_keys,
@@ -32,7 +34,9 @@ __all__ = [
     "strict_decimal",
     "strict_date",
     "PRICE_TYPE",
+    "is_json",
     "parse_payload",
+    "require_json",
     "json_scalar",
     "has_key",
     "object_keys",

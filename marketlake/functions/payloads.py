@@ -26,14 +26,31 @@ def key_path(*keys: str) -> str:
     return "$" + "".join(parts)
 
 
+def is_json(text) -> Column:
+    """True when the text is exactly one valid JSON value; false for NULL.
+
+    Spark's readers stop after the first value, so the text is read as the
+    first element of an array whose second one must still be found.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    found = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',"~end~"]')), "array<string>", options)
+    return F.coalesce((F.size(found) == 2) & (F.get(found, F.lit(1)) == "~end~"), F.lit(False))
+
+
+def require_json(text) -> Column:
+    """The text itself; fails the job when it is neither NULL nor one valid JSON value."""
+    text = _col(text)
+    message = F.concat(F.lit("not one valid JSON value: "), F.substring(text, 1, 200))
+    return F.when(text.isNull() | is_json(text), text).otherwise(F.raise_error(message))
+
+
 def parse_payload(text, strict: bool) -> Column:
     """Parse JSON text into a variant.
 
     Strict parsing fails the job on text that is not one valid JSON value;
     lenient parsing gives NULL for it instead.
     """
-    text = _col(text)
-    return F.parse_json(text) if strict else F.try_parse_json(text)
+    return F.parse_json(require_json(text)) if strict else F.when(is_json(text), F.try_parse_json(_col(text)))
 
 
 def json_scalar(v, *keys: str) -> Column:

@@ -419,11 +419,11 @@ def unnest_series(spark: SparkSession, root: str) -> DataFrame:
 
 def series_keys(spark: SparkSession, root: str) -> DataFrame:
     """The first-level keys of each price pull's daily series, in payload order."""
-    from marketlake.functions import parse_payload
+    from marketlake.functions import is_json
 
     prices = raw.bronze_prices(spark, root)
-    v = parse_payload("raw_json", strict=False)
-    keys = F.json_object_keys(F.to_json(F.try_variant_get(v, f'$["{models.SERIES_KEY}"]', "variant")))
+    # Unlike a variant, this keeps the keys in the order of the text.
+    keys = F.json_object_keys(F.get_json_object(F.when(is_json("raw_json"), F.col("raw_json")), f"$['{models.SERIES_KEY}']"))
     return prices.select("symbol", "ingested_at", keys.alias("date_keys")).where(F.col("date_keys").isNotNull())
 
 
@@ -454,12 +454,15 @@ def previous_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_flag(spark: SparkSession, root: str) -> DataFrame:
-    """Each valid profile pull flagged 1 when a tracked attribute differs null-safely from the previous pull."""
+    """Each valid profile pull flagged 1 when a tracked attribute differs null-safely from the previous pull.
+
+    A first pull is compared with nothing, so it gets 1 unless all its attributes are NULL.
+    """
     from marketlake.operators import changed
 
     with_prev, _ = _profile_steps(spark, root)
     prev = F.col("_prev")["v"]
-    flag = F.when(F.col("_prev").isNull(), F.lit(1)).otherwise(changed(prev, F.col("_attrs"), models.TRACKED).cast("int"))
+    flag = changed(prev, F.col("_attrs"), models.TRACKED).cast("int")
     return with_prev.select("ticker", "pulled_at", *models.TRACKED, flag.alias("is_new_version"))
 
 

@@ -17,6 +17,7 @@ from marketlake.functions import (
     is_number_text,
     json_scalar,
     object_keys,
+    is_json,
     parse_payload,
     pull_time,
     series_entries,
@@ -176,7 +177,7 @@ def latest_pull_per_symbol(overview: DataFrame, prices: DataFrame) -> DataFrame:
 def payload_parse_failures(overview: DataFrame, prices: DataFrame) -> DataFrame:
     """Raw rows whose payload is not one valid JSON value."""
     tagged = _tagged(overview, prices)
-    return tagged.where(parse_payload("raw_json", strict=False).isNull()).select(
+    return tagged.where(~is_json("raw_json")).select(
         "table_name", "symbol", "ingested_at", F.length("raw_json").cast("int").alias("text_length")
     )
 

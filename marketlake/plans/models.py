@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marketlake.functions import (
     json_scalar,
     parse_payload,
+    require_json,
     pull_time,
     strict_bigint,
     strict_date,
@@ -131,7 +132,7 @@ def price_observations(bronze_prices: DataFrame) -> DataFrame:
         "symbol",
         "ingested_at",
         pull_time("ingested_at").alias("ingested_at_ts"),
-        F.from_json("raw_json", SERIES_SCHEMA, {"mode": "FAILFAST"}).alias("_p"),
+        F.from_json(require_json("raw_json"), SERIES_SCHEMA).alias("_p"),
     )
     bars = parsed.select(
         "symbol",

@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions import format_compact, has_key, object_keys, parse_payload
+from marketlake.functions import format_compact, has_key, is_json, object_keys
 
 # Datasets the loader knows: folder name -> API function.
 DATASETS = {"overview": "OVERVIEW", "time_series_daily": "TIME_SERIES_DAILY"}
@@ -84,13 +84,23 @@ def read_envelopes(landing: DataFrame) -> DataFrame:
     present. ``data_json`` is the payload as compact JSON text.
     """
     eligible = classify_paths(landing).where("loadable")
-    valid = parse_payload("content", strict=False).isNotNull()
+    valid = is_json("content")
     keys = object_keys("content")
     complete = F.lit(True)
     for k in ENVELOPE_KEYS:
         complete = complete & F.coalesce(F.array_contains(keys, F.lit(k)), F.lit(False))
     env = F.from_json("content", ENVELOPE_SCHEMA)
-    parsed = eligible.select("path", F.col("folder").alias("dataset"), valid.alias("_valid"), complete.alias("_complete"), env.alias("_env"))
+    # Read as text, a JSON string loses its quotes and null becomes NULL.
+    data = F.try_variant_get(F.try_parse_json("content"), "$.data", "variant")
+    scalar = F.when(F.schema_of_variant(data).isin("STRING", "VOID"), F.to_json(data))
+    parsed = eligible.select(
+        "path",
+        F.col("folder").alias("dataset"),
+        valid.alias("_valid"),
+        complete.alias("_complete"),
+        env.alias("_env"),
+        scalar.alias("_scalar"),
+    )
     status = (
         F.when(~F.col("_valid"), F.lit("invalid_json"))
         .when(~F.col("_complete"), F.lit("missing_key"))
@@ -106,7 +116,7 @@ def read_envelopes(landing: DataFrame) -> DataFrame:
         field("_source").alias("source"),
         field("_function").alias("function"),
         field("_symbol").alias("symbol"),
-        field("data").alias("data_json"),
+        F.coalesce(F.when(F.col("_valid"), F.col("_scalar")), field("data")).alias("data_json"),
         status.alias("status"),
     )
 
@@ -143,7 +153,7 @@ def triage_responses(responses: DataFrame) -> DataFrame:
     response was rejected.
     """
     body = F.col("body")
-    valid = parse_payload(body, strict=False).isNotNull()
+    valid = is_json(body)
     v = F.try_parse_json(body)
 
     def text(key):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +44,10 @@ def landing_stream(spark: SparkSession, landing_root: str) -> DataFrame:
         .option("ignoreMissingFiles", "true")
         .load(landing_root)
     )
+    # The path comes URL-encoded, but for plus signs.
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return files.select(
-        F.regexp_extract(F.col("_metadata.file_path"), f"{base}/(.*)$", 1).alias("path"),
+        F.regexp_extract(file_path, f"{base}/(.*)$", 1).alias("path"),
         F.col("value").alias("content"),
     )
 
@@ -55,13 +58,15 @@ def start_landing_load(
     """Append each new eligible landing file to its raw table exactly once.
 
     The stream's checkpoint records which files each batch took; a batch's
-    rows go to a load folder named by the batch id, so a replayed batch
-    replaces its own rows instead of adding them again.
+    rows go to a load folder named by the checkpoint and the batch id, so a
+    replayed batch replaces its own rows instead of adding them again, and
+    streams that load into one store do not touch each other's rows.
     """
     prepare(spark)
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_landing(spark, batch, store, "append", load_id=f"stream-{batch_id}")
+        load_landing(spark, batch, store, "append", load_id=f"stream-{stream}-{batch_id}")
 
     return _start(landing_stream(spark, landing_root), handle, checkpoint, available_now)
 
