@@ -55,14 +55,3 @@ def publish(spark: SparkSession, df: DataFrame, database: str, name: str, folder
     full = f"{database}.{name}"
     point_table(spark, full, path)
     return spark.table(full)
-
-
-def table_location(spark: SparkSession, name: str) -> str | None:
-    """The folder a catalog table reads, or None when it does not exist."""
-    if not spark.catalog.tableExists(name):
-        return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()
-    for r in rows:
-        if r[0] == "Location":
-            return r[1]
-    return None
