@@ -12,6 +12,7 @@ from marketlake.functions.casts import (
 from marketlake.functions.payloads import (
     is_json,
     parse_payload,
+    read_object,
     require_json,
     json_scalar,
     has_key,
@@ -36,6 +37,7 @@ __all__ = [
     "PRICE_TYPE",
     "is_json",
     "parse_payload",
+    "read_object",
     "require_json",
     "json_scalar",
     "has_key",

@@ -12,6 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Options that keep Spark's reader from taking text that is not JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -32,9 +36,20 @@ def is_json(text) -> Column:
     Spark's readers stop after the first value, so the text is read as the
     first element of an array whose second one must still be found.
     """
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    found = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',"~end~"]')), "array<string>", options)
-    return F.coalesce((F.size(found) == 2) & (F.get(found, F.lit(1)) == "~end~"), F.lit(False))
+    found = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',"~end~"]')), "array<string>", STRICT)
+    # Naming the parsed array once keeps Spark from parsing twice.
+    return F.coalesce(F.slice(found, 2, 2) == F.array(F.lit("~end~")), F.lit(False))
+
+
+def read_object(text, fields: str) -> Column:
+    """The given fields (a schema) of JSON object text, tested and read in one pass.
+
+    NULL unless the text is exactly one valid JSON object.
+    """
+    schema = f"array<struct<{fields}, `~end~`: string>>"
+    found = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',{"~end~":1}]')), schema, STRICT)
+    whole = F.filter(F.array(found), lambda f: (F.size(f) == 2) & F.get(f, F.lit(1))["~end~"].isNotNull())
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def require_json(text) -> Column:

@@ -54,6 +54,7 @@ def point_in_time_join(
     start: str,
     end: str,
     how: str = "left",
+    share_facts: bool = False,
 ) -> DataFrame:
     """Join each fact to the versions whose ``[start, end)`` holds ``at``.
 
@@ -61,14 +62,19 @@ def point_in_time_join(
     ``end`` is open and a NULL ``start`` never matches. With ``how='left'``
     every fact is kept, with NULL dimension columns when nothing matches.
     Dimension columns must not share names with fact columns.
+
+    The facts are read twice, once for the months they span. With
+    ``share_facts``, for facts that end in a costly shuffle, both readings ask
+    for the same rows and columns, so that Spark computes that shuffle once.
     """
     m = "_pit_month"
     # The months in which each key has facts bound how far versions are listed.
-    span = facts.groupBy(F.col(fact_key).alias("_pit_key")).agg(
-        _month(F.min(at)).alias("_pit_lo"), _month(F.max(at)).alias("_pit_hi")
-    )
+    last = F.max(F.struct(at, *[c for c in facts.columns if c != at]))[at] if share_facts else F.max(at)
+    span = facts.groupBy(F.col(fact_key).alias("_pit_key")).agg(_month(F.min(at)).alias("_pit_lo"), _month(last).alias("_pit_hi"))
     d = dim.where(F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(start) < F.col(end))))
-    d = d.join(span, d[dim_key] == span["_pit_key"], "inner")
+    # A plain equality would filter NULL keys below the shuffle, in this reading only.
+    same = d[dim_key].eqNullSafe(span["_pit_key"]) if share_facts else d[dim_key] == span["_pit_key"]
+    d = d.join(span, same, "inner")
     lo = F.greatest(_month(F.col(start)), F.col("_pit_lo"))
     hi = F.least(F.coalesce(_month(F.col(end)), F.col("_pit_hi")), F.col("_pit_hi"))
     d = (

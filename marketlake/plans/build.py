@@ -90,6 +90,16 @@ def build_warehouse(
     return out.coalesce(1)
 
 
+def build_failed(report: DataFrame) -> bool:
+    """Whether a model of the report could not be built, which a later attempt may mend.
+
+    Facts withheld because an input failed an assertion do not count.
+    """
+    rows = report.collect()
+    withheld = any(r["status"] == "error" and r["model"] in (checks.STG_DAILY_PRICES, checks.DIM_HISTORY) for r in rows)
+    return any(r["status"] == "skipped" and not (withheld and r["model"] == checks.FCT_PRICES) for r in rows)
+
+
 def model_frames(bronze_prices: DataFrame, bronze_overview: DataFrame) -> dict[str, DataFrame]:
     """The raw tables and the four models under their published names."""
     return {

@@ -1,8 +1,7 @@
 """Incremental maintenance of the models from newly loaded raw rows.
 
 Plain Parquet has no MERGE, so each stored model is partitioned and a merge
-rewrites only the partitions its batch touches, with dynamic partition
-overwrite:
+rewrites only the partitions its batch touches:
 
 - daily prices by month of ``price_date`` (a batch of pulls covers recent
   months only);
@@ -17,16 +16,19 @@ rebuilt from its log. All merges are idempotent: applying the same batch
 again leaves every table unchanged, so a retried batch or a rerun after a
 stop is harmless.
 
-A merge result is checkpointed (written to the session's reliable checkpoint
-folder) before it overwrites the partitions it was read from, which cuts the
-lineage back to the table being replaced.
+Rewritten partitions go to new folders and take effect together, in one small
+commit, so a merge that stops half-way leaves its table as it was.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlake.operators import latest_per_key, month_bucket, scd2
 from marketlake.plans import models
@@ -37,6 +39,10 @@ from marketlake.session import checkpoint_root
 # buckets is bounded by this number whatever the data size.
 TICKER_BUCKETS = 64
 
+COMMITS_SCHEMA = "partition string, number bigint, version string, row_schema string"
+# How Spark names the folder of rows without a partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def ticker_bucket(c, buckets: int = TICKER_BUCKETS) -> F.Column:
     c = F.col(c) if isinstance(c, str) else c
@@ -44,7 +50,13 @@ def ticker_bucket(c, buckets: int = TICKER_BUCKETS) -> F.Column:
 
 
 class PartitionedTable:
-    """A Parquet table partitioned by one column derived from its rows."""
+    """A Parquet table partitioned by one column derived from its rows.
+
+    A write puts its partitions in a new folder and then commits them with one
+    small file that names the folder each is in from now on. Readers follow the
+    newest commits, so a write that stops half-way changes nothing and can be
+    made again. Replaced partitions stay on disk for readers that still use them.
+    """
 
     def __init__(self, spark: SparkSession, path: str, part: str, part_of):
         self.spark = spark
@@ -52,38 +64,68 @@ class PartitionedTable:
         self.part = part
         self.part_of = part_of
 
-    def exists(self) -> bool:
+    def _newest(self) -> list:
+        """The newest commit of each partition, in order; an empty table has one without a partition."""
         try:
-            self.spark.read.parquet(self.path).schema
-            return True
-        except AnalysisException:
-            return False
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(self.part)
+            commits = self.spark.read.schema(COMMITS_SCHEMA).parquet(f"{self.path}/commits")
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        newest = commits.groupBy("partition").agg(F.max(F.struct("number", "version", "row_schema")).alias("c"))
+        return newest.select("partition", "c.*").orderBy("number").collect()
 
-    def read_parts(self, parts: list) -> DataFrame:
-        """Rows of the given partitions only (the filter prunes the scan)."""
-        return self.spark.read.parquet(self.path).where(F.col(self.part).isin(parts)).drop(self.part)
+    def exists(self) -> bool:
+        return bool(self._newest())
 
-    def parts_of(self, df: DataFrame) -> list:
+    def read(self) -> DataFrame:
+        return self._read(self._newest())
+
+    def read_parts(self, parts: list[str]) -> DataFrame:
+        """Rows of the given partitions only."""
+        return self._read(self._newest(), set(parts))
+
+    def _read(self, commits: list, parts: set[str] | None = None) -> DataFrame:
+        if not commits:
+            raise FileNotFoundError(f"no table at {self.path}")
+        schema = StructType.fromJson(json.loads(commits[-1].row_schema))
+        folders = [
+            f"{self.path}/version={c.version}/{self.part}={c.partition}"
+            for c in commits
+            if c.partition is not None and (parts is None or c.partition in parts)
+        ]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def parts_of(self, df: DataFrame) -> list[str]:
         """Partitions that rows of ``df`` fall in; bounded by the partitioning."""
-        return [r[0] for r in df.select(self.part_of.alias("_p")).distinct().collect()]
+        return self._distinct(df.select(self.part_of.alias("_p")), "_p")
+
+    @staticmethod
+    def _distinct(df: DataFrame, part: str) -> list[str]:
+        value = F.coalesce(F.col(part).cast("string"), F.lit(NULL_PARTITION))
+        return [r[0] for r in df.select(value).distinct().collect()]
 
     def write_all(self, df: DataFrame) -> None:
         """Create the table from ``df``; an existing table is never written over."""
-        df.withColumn(self.part, self.part_of).write.mode("errorifexists").partitionBy(self.part).parquet(self.path)
+        if self.exists():
+            raise FileExistsError(f"there is a table at {self.path}")
+        self.replace_parts(df)
 
     def replace_parts(self, df: DataFrame) -> None:
-        """Overwrite just the partitions that rows of ``df`` fall in."""
-        checkpoint_root(df.sparkSession)
-        staged = df.withColumn(self.part, self.part_of).checkpoint(eager=True)
-        (
-            staged.write.option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .partitionBy(self.part)
-            .parquet(self.path)
-        )
+        """Replace just the partitions that rows of ``df`` fall in, all at once."""
+        version = uuid.uuid4().hex[:12]
+        folder = f"{self.path}/version={version}"
+        df.withColumn(self.part, self.part_of).write.partitionBy(self.part).parquet(folder)
+        stored = StructType([*df.schema.fields, StructField(self.part, StringType())])
+        parts = self._distinct(self.spark.read.schema(stored).parquet(folder), self.part)
+        commits = self._newest()
+        number = commits[-1].number + 1 if commits else 1
+        rows = [(part, number, version, df.schema.json()) for part in parts or ([] if commits else [None])]
+        if rows:
+            new = self.spark.createDataFrame(rows, COMMITS_SCHEMA).coalesce(1)
+            new.write.mode("append").parquet(f"{self.path}/commits")
 
 
 class ModelStore:
@@ -184,6 +226,7 @@ class ModelStore:
 
     def apply(self, bronze_prices: DataFrame | None, bronze_overview: DataFrame | None) -> None:
         """Merge newly loaded raw rows of both tables and refresh the facts they touch."""
+        checkpoint_root(self.spark)
         touched = []
         if bronze_prices is not None:
             touched.append(self.merge_prices(bronze_prices))

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from marketlake.functions import (
     json_scalar,
     parse_payload,
-    require_json,
     pull_time,
+    read_object,
+    require_json,
     strict_bigint,
     strict_date,
     strict_decimal,
@@ -112,9 +113,9 @@ def latest_profiles(bronze_overview: DataFrame) -> DataFrame:
 
 # Typed reading of the daily series: one struct of field texts per date key.
 SERIES_SCHEMA = (
-    f"struct<`{SERIES_KEY}`: map<string, struct<"
+    f"`{SERIES_KEY}`: map<string, struct<"
     + ", ".join(f"`{key}`: string" for _, key in [*BAR_FIELDS, VOLUME_FIELD])
-    + ">>>"
+    + ">>"
 )
 
 
@@ -132,13 +133,18 @@ def price_observations(bronze_prices: DataFrame) -> DataFrame:
         "symbol",
         "ingested_at",
         pull_time("ingested_at").alias("ingested_at_ts"),
-        F.from_json(require_json("raw_json"), SERIES_SCHEMA).alias("_p"),
+        "raw_json",
+    )
+    # Only payloads without a series, or not JSON at all, are read a second time.
+    series = F.coalesce(
+        read_object("raw_json", SERIES_SCHEMA)[SERIES_KEY],
+        F.from_json(require_json("raw_json"), f"struct<{SERIES_SCHEMA}>")[SERIES_KEY],
     )
     bars = parsed.select(
         "symbol",
         "ingested_at",
         "ingested_at_ts",
-        F.explode(F.col("_p")[SERIES_KEY]).alias("_date", "_bar"),
+        F.explode(series).alias("_date", "_bar"),
     )
     vol_name, vol_key = VOLUME_FIELD
     return bars.select(
@@ -219,8 +225,11 @@ def add_effective(history: DataFrame) -> DataFrame:
     )
 
 
-def facts_from(prices: DataFrame, effective: DataFrame) -> DataFrame:
-    """Join bars to the effective history (see ``price_facts``)."""
+def facts_from(prices: DataFrame, effective: DataFrame, stored: bool = True) -> DataFrame:
+    """Join bars to the effective history (see ``price_facts``).
+
+    ``stored`` tells whether ``prices`` is read from a table or computed here.
+    """
     bars = prices.select("symbol", "price_date", *BAR)
     dim = effective.select(
         "ticker",
@@ -231,7 +240,7 @@ def facts_from(prices: DataFrame, effective: DataFrame) -> DataFrame:
         "to_date",
     )
     joined = point_in_time_join(
-        bars, dim, "symbol", "ticker", "price_date", "from_date", "to_date", how="left"
+        bars, dim, "symbol", "ticker", "price_date", "from_date", "to_date", how="left", share_facts=not stored
     )
     return joined.select(*FACT_COLUMNS)
 
@@ -245,4 +254,4 @@ def price_facts(bronze_prices: DataFrame, bronze_overview: DataFrame) -> DataFra
     real ``dbt_valid_from`` and ``dbt_valid_to`` are reported, not the
     effective start.
     """
-    return facts_from(daily_prices(bronze_prices), effective_history(bronze_overview))
+    return facts_from(daily_prices(bronze_prices), effective_history(bronze_overview), stored=False)

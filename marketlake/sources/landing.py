@@ -36,11 +36,22 @@ def _local(root: str) -> str:
     return re.sub(r"^file:(//)?", "", root.rstrip("/")) or "/"
 
 
+def stored_name(path) -> F.Column:
+    """The path a landing file is stored under: a leading ``_`` or ``.`` of its name is percent-encoded."""
+    return F.regexp_replace(F.regexp_replace(path, "(^|/)_([^/]*)$", "$1%5F$2"), r"(^|/)\.([^/]*)$", "$1%2E$2")
+
+
+def landed_name(path) -> F.Column:
+    """The path of a landing file from the one it is stored under."""
+    return F.regexp_replace(F.regexp_replace(path, "(^|/)%5F([^/]*)$", "$1_$2"), "(^|/)%2E([^/]*)$", "$1.$2")
+
+
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
     """List every file under ``root`` as ``(path, content)``, paths relative.
 
-    A missing folder reads as an empty area. File names starting with ``_``
-    or ``.`` are not listed (Spark treats them as hidden).
+    A missing folder reads as an empty area. Spark does not list files whose
+    names start with ``_`` or ``.``; ``write_landing`` stores such names in
+    another form, which is turned back here.
     """
     try:
         files = (
@@ -55,7 +66,7 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
         raise
     base = re.escape(_local(root))
     return files.select(
-        F.regexp_extract("path", f"{base}/(.*)$", 1).alias("path"),
+        landed_name(F.regexp_extract("path", f"{base}/(.*)$", 1)).alias("path"),
         F.decode("content", "UTF-8").alias("content"),
     )
 
@@ -216,8 +227,15 @@ def write_landing(files: DataFrame, root: str) -> DataFrame:
     then renamed into place, so no reader sees a partial file. Writing the
     same rows again rewrites the same files. Returns ``(path, bytes)`` and
     runs when an action consumes it.
+
+    As everywhere in Spark, a ``root`` without a scheme lies in the cluster's
+    default file system.
     """
-    target = root.rstrip("/")
+    context = files.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(root.rstrip("/"))
+    target = folder.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+    # Arrow knows Hadoop's S3 schemes by their plain name.
+    target = re.sub("^s3[an]:", "s3:", target)
 
     # The task function carries everything it needs, so executors only need
     # pandas and pyarrow, not this package.
@@ -235,7 +253,7 @@ def write_landing(files: DataFrame, root: str) -> DataFrame:
             fs, base = pafs.LocalFileSystem(), _re.sub(r"^file:(//)?", "", target)
         for pdf in batches:
             sizes = []
-            for path, content in zip(pdf["path"], pdf["content"]):
+            for path, content in zip(pdf["stored"], pdf["content"]):
                 data = content.encode("utf-8")
                 final = f"{base}/{path}"
                 tmp = f"{final}.{_uuid.uuid4().hex[:8]}.tmp"
@@ -246,4 +264,4 @@ def write_landing(files: DataFrame, root: str) -> DataFrame:
                 sizes.append(len(data))
             yield pd.DataFrame({"path": pdf["path"], "bytes": pd.Series(sizes, dtype="int64")})
 
-    return files.select("path", "content").mapInPandas(write, "path string, bytes bigint")
+    return files.select("path", "content", stored_name(F.col("path")).alias("stored")).mapInPandas(write, "path string, bytes bigint")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import logging
 import hashlib
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +47,7 @@ def landing_stream(spark: SparkSession, landing_root: str) -> DataFrame:
     # The path comes URL-encoded, but for plus signs.
     file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return files.select(
-        F.regexp_extract(file_path, f"{base}/(.*)$", 1).alias("path"),
+        landing.landed_name(F.regexp_extract(file_path, f"{base}/(.*)$", 1)).alias("path"),
         F.col("value").alias("content"),
     )
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
+
 from marketlake.plans import models
 from marketlake.plans.incremental import ModelStore
 from tests import compare
@@ -42,3 +46,29 @@ def test_merges_equal_full_rebuild(spark, workdir):
     for got, want in pairs:
         a, b = compare.spark_rows(got), compare.spark_rows(want.select(*got.columns))
         assert a == b, compare.diff(a, b)
+
+
+def test_a_write_that_stopped_half_way_changes_nothing(spark, workdir):
+    store = ModelStore(spark, workdir, buckets=4)
+    # What a first write leaves behind when it stops before its commit.
+    Path(store.prices.path, "version=stopped", "_temporary").mkdir(parents=True)
+    assert not store.prices.exists()
+    store.merge_prices(bronze(spark, OLD_PRICES))
+    before = compare.spark_rows(store.prices.read())
+    folder = Path(store.prices.path, "version=stopped-too", "price_month=0")
+    folder.mkdir(parents=True)
+    (folder / "part-0.parquet").write_bytes(b"half a file, made up for the test")
+    Path(store.prices.path, "commits", "_temporary").mkdir()
+    assert compare.spark_rows(store.prices.read()) == before
+    with pytest.raises(FileExistsError):
+        store.prices.write_all(models.daily_prices(bronze(spark, NEW_PRICES)))
+    store.merge_prices(bronze(spark, NEW_PRICES))
+    assert compare.spark_rows(store.prices.read()) == compare.spark_rows(models.daily_prices(bronze(spark, OLD_PRICES + NEW_PRICES)))
+
+
+def test_a_table_without_rows_can_be_stored(spark, workdir):
+    store = ModelStore(spark, workdir, buckets=4)
+    store.build(bronze(spark, []), bronze(spark, []))
+    assert store.prices.exists() and store.facts.read().count() == 0
+    store.apply(bronze(spark, OLD_PRICES), bronze(spark, OLD_PROFILES))
+    assert store.facts.read().count() == 2

@@ -50,3 +50,10 @@ def test_filters_reach_the_scan(spark, root):
 
     df = models.daily_prices(raw.bronze_prices(spark, root).where(F.col("symbol") == "ZQX"))
     assert "PushedFilters: [IsNotNull(symbol), EqualTo(symbol,ZQX)]" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_facts_read_each_raw_table_once(spark, root):
+    facts = jobs.price_facts(spark, root)
+    facts.collect()
+    final = _plan(facts).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 2

@@ -11,8 +11,10 @@ import pytest
 
 from marketlake.functions import is_json
 from marketlake.plans import models
+from marketlake.plans.refresh import Warehouse, refresh
 from marketlake.sources.bronze import RawStore
-from marketlake.sources.landing import read_envelopes
+from marketlake.sources.landing import read_envelopes, read_landing, write_landing
+from marketlake.sources.raw import RESPONSES_SCHEMA
 from marketlake.streaming.jobs import start_landing_load
 from tests.conftest import BRONZE, JOB_FAILURES, bronze, price_row, profile_row
 
@@ -57,6 +59,31 @@ def test_two_streams_load_into_one_store(spark, workdir):
     }
 
 
+def test_names_that_spark_hides_are_landed_and_loaded(spark, workdir):
+    """Made-up files whose names begin with characters that Spark's listing skips."""
+    envelope = '{"_ingested_at": "x", "_source": "s", "_function": "OVERVIEW", "_symbol": "X", "data": {}}'
+    paths = ["overview/.X_1.json", "overview/B C_1.json", "overview/_X_1.json"]
+    files = spark.createDataFrame([(path, envelope) for path in paths], "path string, content string")
+    assert sorted(row.path for row in write_landing(files, f"{workdir}/landing").collect()) == paths
+    assert sorted(row.path for row in read_landing(spark, f"{workdir}/landing").collect()) == paths
+    store = RawStore(spark, f"{workdir}/raw", "hidden")
+    start_landing_load(spark, f"{workdir}/landing", store, f"{workdir}/checkpoint").awaitTermination()
+    assert sorted(row.path for row in store.read("overview", lineage=True).collect()) == paths
+
+
+def test_a_failed_build_is_made_again(spark, workdir):
+    warehouse = Warehouse(spark, f"{workdir}/warehouse", "rebuilt", "rebuilt_raw")
+    responses = spark.createDataFrame([], RESPONSES_SCHEMA)
+    assert refresh(spark, warehouse, responses, "run", until="load") is None
+    broken = (*price_row("20240102T210000Z", "A", {"2024-01-02": "1.0"})[:4], "not JSON, made up for the test")
+    warehouse.raw.replace("time_series_daily", bronze(spark, [broken]), "broken")
+    status = {row.model: row.status for row in refresh(spark, warehouse, responses, "run").collect()}
+    assert status["stg_daily_prices"] == status["fct_daily_prices"] == "skipped"
+    warehouse.raw.replace("time_series_daily", bronze(spark, [price_row("20240102T210000Z", "A", {"2024-01-02": "1.0"})]), "mended")
+    warehouse.raw.replace("overview", bronze(spark, [profile_row("20240102T210000Z", "A")]), "mended")
+    assert "skipped" not in {row.status for row in refresh(spark, warehouse, responses, "run").collect()}
+
+
 VALID = ["null", "1", '"x"', ' {"a": 1, "a": 2} ', "[]"]
 INVALID = ["", " ", '{"a":1} x', "{'a':1}", '{"a":', "1,2", '{"a":1}]', '{"a":NaN}', None]
 
