@@ -102,6 +102,23 @@ def test_near_duplicates(docs, texts, width):
     assert {i: (row.n_shingles, row.component_id, row.kept) for i, row in got.items()} == {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
+def test_near_duplicates_among_texts_with_a_template(spark):
+    """Pairs 0.81 alike among made-up texts that are all 0.77 alike."""
+    names = iter(range(10**9))
+
+    def words(n: int) -> str:
+        return " ".join(f"w{next(names)}" for _ in range(n))
+
+    template, texts = words(150), []
+    for _ in range(150):
+        shared = words(4)
+        texts += [f"{template} {shared} {words(18)}" for _ in range(2)]
+    texts += [f"{template} {words(22)}" for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {row.doc_id: row.component_id for row in near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 if i < 300 else i for i in range(len(texts))}
+
+
 def test_near_duplicates_of_odd_tables(empty, odd):
     assert near_duplicates(empty).count() == 0
     assert [row.kept for row in near_duplicates(odd).collect()] == [True] * 4
