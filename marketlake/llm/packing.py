@@ -77,7 +77,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 409
         end = end_id.to_bytes(_ID_BYTES, "little")
         for batch in slices(batches):
             rows = []
-            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer).encode(batch["text"].to_pylist())):
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer).encode(batch["text"])):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), size * _ID_BYTES)):
                     own = ids[at : at + size * _ID_BYTES]

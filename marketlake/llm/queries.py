@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.exact_duplicates import exact_duplicates
+from marketlake.llm.forced_boundaries import decode_texts, encode_texts
 from marketlake.llm.importance import resample
 from marketlake.llm.language_id import fit, identify
 from marketlake.llm.language_model import score_texts
@@ -91,3 +92,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs, held_out = read(spark, root, "documents"), F.coalesce(remainder(4) == 2, F.lit(False))
     found = identify(docs, fit(docs, ~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def encoded_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Encode and decode all documents; digests of the ids and of the texts that they give back."""
+    definition = tokenizer("byte_bpe_50k.json")
+    found = decode_texts(encode_texts(read(spark, root, "documents"), definition), definition)
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

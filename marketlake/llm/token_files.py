@@ -94,7 +94,7 @@ _SCHEMA = pa.schema(
 
 def _encode(texts: pa.Array, tokenizer: str, end_id: int) -> list[np.ndarray]:
     end = end_id.to_bytes(4, "little")
-    return [np.frombuffer(ids + end, "<u4") for ids in encoder(tokenizer).encode(texts.to_pylist())]
+    return [np.frombuffer(ids + end, "<u4") for ids in encoder(tokenizer).encode(texts)]
 
 
 def _train(docs: DataFrame, tokenizer: str, end_id: int) -> bytes:
