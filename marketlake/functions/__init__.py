@@ -11,13 +11,13 @@ from marketlake.functions.casts import (
 )
 from marketlake.functions.payloads import (
     is_json,
-    parse_payload,
+    read_fields,
     read_object,
     require_json,
-    json_scalar,
+    object_entries,
     has_key,
     object_keys,
-    series_entries,
+    object_structs,
 )
 from marketlake.functions.stamps import (
     COMPACT_STAMP,
@@ -36,13 +36,13 @@ __all__ = [
     "strict_date",
     "PRICE_TYPE",
     "is_json",
-    "parse_payload",
+    "read_fields",
     "read_object",
     "require_json",
-    "json_scalar",
+    "object_entries",
     "has_key",
     "object_keys",
-    "series_entries",
+    "object_structs",
     "COMPACT_STAMP",
     "compact_time",
     "pull_time",

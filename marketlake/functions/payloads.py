@@ -1,9 +1,10 @@
 """Reading fields out of raw JSON payloads.
 
-Payloads are kept as JSON text in the raw tables. They are parsed once into a
-variant and fields are read from it by path. A field read as text follows one
-rule everywhere: a JSON string gives its text unchanged, a number or boolean
-its JSON text, and a missing key, null, object or array gives NULL.
+Payloads are kept as JSON text in the raw tables. Only the fields that are
+asked for are read, so nothing odd elsewhere in a payload, such as a key that
+occurs twice, hides them. A field read as text follows one rule everywhere: a
+JSON string gives its text unchanged, a number or boolean its JSON text, and a
+missing key, null, object or array gives NULL.
 """
 
 from __future__ import annotations
@@ -20,16 +21,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def key_path(*keys: str) -> str:
-    """A variant path to nested object keys, quoting keys with spaces or dots."""
-    parts = []
-    for k in keys:
-        if '"' in k:
-            raise ValueError(f"key with a double quote is not supported: {k!r}")
-        parts.append(f'["{k}"]')
-    return "$" + "".join(parts)
-
-
 def is_json(text) -> Column:
     """True when the text is exactly one valid JSON value; false for NULL.
 
@@ -59,27 +50,58 @@ def require_json(text) -> Column:
     return F.when(text.isNull() | is_json(text), text).otherwise(F.raise_error(message))
 
 
-def parse_payload(text, strict: bool) -> Column:
-    """Parse JSON text into a variant.
+def _fields(keys, kind: str) -> str:
+    return ", ".join(f"`{key}`: {kind}" for key in keys)
+
+
+def _is_nested(value: Column) -> Column:
+    """Whether a value read as text may have been an object or array."""
+    return value.startswith("{") | value.startswith("[")
+
+
+def _plain(text: Column, key: str, value: Column) -> Column:
+    """``value``, which was read from ``text`` under ``key``, unless it is an object or array there."""
+    # Text that only looks like one is rare, so its type is read just then.
+    nested = [F.from_json(text, f"struct<{_fields([key], kind)}>")[key].isNotNull() for kind in ("map<string, string>", "array<string>")]
+    return F.when(_is_nested(value), F.when(~(nested[0] | nested[1]), value)).otherwise(value)
+
+
+def read_fields(text, *keys: str) -> Column:
+    """The texts of top-level fields of a JSON object (see the module rule), as a struct.
+
+    All are NULL unless the text is exactly one valid JSON object.
+    """
+    text = _col(text)
+    found = F.array(read_object(text, _fields(keys, "string")))
+    return F.get(F.transform(found, lambda o: F.struct(*[_plain(text, key, o[key]).alias(key) for key in keys])), F.lit(0))
+
+
+def object_entries(text, key: str) -> Column:
+    """The entries of the object under a top-level key, as a map to their texts (objects as compact JSON).
 
-    Strict parsing fails the job on text that is not one valid JSON value;
-    lenient parsing gives NULL for it instead.
+    NULL if the text is not valid JSON or the field is missing or no object.
     """
-    return F.parse_json(require_json(text)) if strict else F.when(is_json(text), F.try_parse_json(_col(text)))
+    return read_object(text, _fields([key], "map<string, string>"))[key]
+
+
+def object_structs(text, key: str, fields: list[str], strict: bool = False) -> Column:
+    """The entries of the object under a top-level key, as a map to structs of their ``fields`` (see the module rule).
 
+    An entry that is no object has no fields. NULL as in ``object_entries``,
+    but with ``strict``, text that is not valid JSON fails the job.
+    """
+    struct = f"struct<{_fields(fields, 'string')}>"
+    typed = F.array(read_object(text, f"`{key}`: map<string, {struct}>")[key])
 
-def json_scalar(v, *keys: str) -> Column:
-    """The text of a scalar field of a parsed payload (see the module rule)."""
-    v = _col(v)
-    sub = F.try_variant_get(v, key_path(*keys), "variant")
-    kind = F.schema_of_variant(sub)
-    return F.when(~kind.rlike("^(OBJECT|ARRAY)"), F.try_variant_get(sub, "$", "string"))
+    def regular(entries: Column) -> Column:
+        joined = F.transform(F.map_values(entries), lambda e: F.concat_ws("", *[e[field] for field in fields]))
+        return entries.isNotNull() & ~F.exists(joined, lambda e: e.contains("{") | e.contains("["))
 
+    def one_by_one(_, entry: Column) -> Column:
+        return F.struct(*[_plain(entry, field, F.from_json(entry, struct)[field]).alias(field) for field in fields])
 
-def is_object(v, *keys: str) -> Column:
-    """True when the field (or the payload itself, with no keys) is a JSON object."""
-    sub = F.try_variant_get(_col(v), key_path(*keys), "variant") if keys else _col(v)
-    return F.coalesce(F.schema_of_variant(sub).startswith("OBJECT"), F.lit(False))
+    # One entry that is no object, or a field that is one, would spoil the typed reading of all.
+    return F.coalesce(F.get(F.filter(typed, regular), F.lit(0)), F.transform_values(object_entries(require_json(text) if strict else text, key), one_by_one))
 
 
 def object_keys(text) -> Column:
@@ -90,12 +112,3 @@ def object_keys(text) -> Column:
 def has_key(text, key: str) -> Column:
     """True when JSON object text has the top-level key, whatever its value."""
     return F.coalesce(F.array_contains(object_keys(text), F.lit(key)), F.lit(False))
-
-
-def series_entries(v, *keys: str) -> Column:
-    """The entries of a nested object as a map from key to variant value.
-
-    Explode it to get one row per key. A missing field, or one that is not an
-    object, gives NULL and so no rows.
-    """
-    return F.try_variant_get(_col(v), key_path(*keys), "map<string,variant>")

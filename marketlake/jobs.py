@@ -398,23 +398,22 @@ def bronze_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def valid_payload_filter(spark: SparkSession, root: str) -> DataFrame:
     """Raw profile rows whose payload has a non-NULL ``Symbol`` (the rows the profile models use)."""
-    from marketlake.functions import json_scalar, parse_payload
+    from marketlake.functions import read_fields
 
     overview = raw.bronze_overview(spark, root)
-    return overview.where(json_scalar(parse_payload("raw_json", strict=False), "Symbol").isNotNull())
+    return overview.where(read_fields("raw_json", "Symbol")["Symbol"].isNotNull())
 
 
 def unnest_series(spark: SparkSession, root: str) -> DataFrame:
     """One row per date key of each price pull's daily series, with the bar as JSON text."""
-    from marketlake.functions import parse_payload, series_entries
+    from marketlake.functions import object_entries, require_json
 
     prices = raw.bronze_prices(spark, root)
-    entries = prices.select(
+    return prices.select(
         "symbol",
         "ingested_at",
-        F.explode(series_entries(parse_payload("raw_json", strict=True), models.SERIES_KEY)).alias("date_key", "_bar"),
+        F.explode(object_entries(require_json("raw_json"), models.SERIES_KEY)).alias("date_key", "bar_json"),
     )
-    return entries.select("symbol", "ingested_at", "date_key", F.to_json("_bar").alias("bar_json"))
 
 
 def series_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -15,16 +15,14 @@ from marketlake.functions import (
     is_date_text,
     is_integer_text,
     is_number_text,
-    json_scalar,
+    object_entries,
     object_keys,
     is_json,
-    parse_payload,
     pull_time,
-    series_entries,
+    read_fields,
     stamp_form,
     strict_date,
 )
-from marketlake.functions.payloads import is_object
 from marketlake.operators import (
     as_of,
     latest_as_of,
@@ -34,7 +32,7 @@ from marketlake.operators import (
 )
 from marketlake.operators.history import neighbors_in_time
 from marketlake.plans import checks, models
-from marketlake.plans.models import BAR, BAR_FIELDS, SERIES_KEY, TRACKED, VOLUME_FIELD
+from marketlake.plans.models import BAR, BAR_FIELDS, CAP_KEY, SERIES_KEY, TRACKED, VOLUME_FIELD, series_bars
 
 PROFILE_KEYS = ["ticker", *TRACKED, "dbt_valid_from"]
 
@@ -48,11 +46,10 @@ def _tagged(overview: DataFrame, prices: DataFrame) -> DataFrame:
 
 def _lacks_data(table_name: Column, raw_json: Column) -> Column:
     """True for raw rows that carry no data (see ``notice_audit``)."""
-    v = parse_payload(raw_json, strict=False)
     keys = object_keys(raw_json)
-    no_symbol = json_scalar(v, "Symbol").isNull()
+    no_symbol = read_fields(raw_json, "Symbol")["Symbol"].isNull()
     symbol_only = F.coalesce((F.size(keys) == 1) & F.array_contains(keys, F.lit("Symbol")), F.lit(False))
-    no_series = ~is_object(v, SERIES_KEY)
+    no_series = object_entries(raw_json, SERIES_KEY).isNull()
     return F.when(table_name == "overview", no_symbol | symbol_only).otherwise(no_series)
 
 
@@ -185,7 +182,7 @@ def payload_parse_failures(overview: DataFrame, prices: DataFrame) -> DataFrame:
 def symbol_mismatch_audit(overview: DataFrame) -> DataFrame:
     """Profile pulls whose payload Symbol differs from the requested symbol."""
     pairs = overview.select(
-        "symbol", json_scalar(parse_payload("raw_json", strict=False), "Symbol").alias("payload_symbol")
+        "symbol", read_fields("raw_json", "Symbol")["Symbol"].alias("payload_symbol")
     ).where(F.col("payload_symbol").isNotNull() & (F.col("symbol") != F.col("payload_symbol")))
     counted = pairs.groupBy("symbol", "payload_symbol").agg(F.count(F.lit(1)).alias("pulls"))
     a, b = F.col("symbol"), F.col("payload_symbol")
@@ -204,28 +201,28 @@ def _trim_ws(c: Column) -> Column:
 
 def cast_failures(overview: DataFrame, prices: DataFrame) -> DataFrame:
     """Raw values that would make the strict casts of the models fail."""
-    pv = overview.select("symbol", "ingested_at", parse_payload("raw_json", strict=False).alias("_v"))
-    caps = pv.where(json_scalar("_v", "Symbol").isNotNull()).select(
+    valid = F.filter(F.array(read_fields("raw_json", "Symbol", CAP_KEY)), lambda p: p["Symbol"].isNotNull())
+    caps = overview.select("symbol", "ingested_at", F.explode(valid).alias("_p")).select(
         F.lit("overview").alias("table_name"),
         "symbol",
         "ingested_at",
         F.lit(None).cast("string").alias("price_date"),
-        F.lit("MarketCapitalization").alias("field"),
-        json_scalar("_v", "MarketCapitalization").alias("value"),
+        F.lit(CAP_KEY).alias("field"),
+        F.col("_p")[CAP_KEY].alias("value"),
     )
     caps = caps.where(F.col("value").isNotNull() & ~is_integer_text(F.col("value")))
 
     bars = prices.select(
         "symbol",
         "ingested_at",
-        F.explode(series_entries(parse_payload("raw_json", strict=False), SERIES_KEY)).alias("_date", "_bar"),
+        F.explode(series_bars("raw_json")).alias("_date", "_bar"),
     )
     fields = [F.struct(F.lit("date").alias("field"), F.col("_date").alias("value"), (~is_date_text("_date")).alias("bad"))]
     for _, key in BAR_FIELDS:
-        val = json_scalar("_bar", key)
+        val = F.col("_bar")[key]
         fields.append(F.struct(F.lit(key).alias("field"), val.alias("value"), (val.isNotNull() & ~is_number_text(val)).alias("bad")))
     vkey = VOLUME_FIELD[1]
-    vol = json_scalar("_bar", vkey)
+    vol = F.col("_bar")[vkey]
     fields.append(F.struct(F.lit(vkey).alias("field"), vol.alias("value"), (vol.isNotNull() & ~is_integer_text(vol)).alias("bad")))
     bad_bars = bars.select("symbol", "ingested_at", "_date", F.inline(F.array(*fields))).where("bad")
     bad_bars = bad_bars.select(
@@ -241,14 +238,13 @@ def cast_failures(overview: DataFrame, prices: DataFrame) -> DataFrame:
 
 def pull_summary(prices: DataFrame) -> DataFrame:
     """One line per raw price pull that carries a daily series."""
-    pv = prices.select("symbol", "ingested_at", parse_payload("raw_json", strict=False).alias("_v"))
-    with_series = pv.where(is_object("_v", SERIES_KEY)).select(
+    with_series = prices.select(
         "symbol",
         "ingested_at",
         pull_time("ingested_at").alias("ingested_at_ts"),
-        F.map_keys(series_entries("_v", SERIES_KEY)).alias("_keys"),
-        json_scalar("_v", "Meta Data", "4. Output Size").alias("output_size"),
-    )
+        F.map_keys(object_entries("raw_json", SERIES_KEY)).alias("_keys"),
+        object_entries("raw_json", "Meta Data")["4. Output Size"].alias("output_size"),
+    ).where(F.col("_keys").isNotNull())
     dates = F.transform("_keys", lambda k: strict_date(k, "series date"))
     return with_series.select(
         "symbol",

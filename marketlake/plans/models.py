@@ -12,15 +12,13 @@ compared exactly, with no case folding or trimming.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import (
-    json_scalar,
-    parse_payload,
+    object_structs,
     pull_time,
-    read_object,
-    require_json,
+    read_fields,
     strict_bigint,
     strict_date,
     strict_decimal,
@@ -42,6 +40,8 @@ PROFILE_FIELDS = [
     ("country", "Country"),
     ("currency", "Currency"),
 ]
+CAP_KEY = "MarketCapitalization"
+PROFILE_KEYS = ["Symbol", *[key for _, key in PROFILE_FIELDS], CAP_KEY]
 # Attributes whose change opens a new version of a company profile.
 TRACKED = ["company_name", "sector", "industry", "exchange", "country", "currency", "market_cap"]
 # Profile columns carried onto price facts (currency is not).
@@ -76,23 +76,19 @@ def profile_observations(bronze_overview: DataFrame) -> DataFrame:
     are not valid JSON count as having none. A market cap that is not integer
     text fails the job.
     """
+    valid = F.filter(F.array(read_fields("raw_json", *PROFILE_KEYS)), lambda p: p["Symbol"].isNotNull())
+    # Exploding keeps Spark from reading the payload again for the filter.
     parsed = bronze_overview.select(
-        "symbol",
-        "ingested_at",
-        pull_time("ingested_at").alias("pulled_at"),
-        parse_payload("raw_json", strict=False).alias("_v"),
+        "symbol", "ingested_at", pull_time("ingested_at").alias("pulled_at"), F.explode(valid).alias("_p")
     )
-    typed = parsed.select(
+    return parsed.select(
         "symbol",
         "ingested_at",
         "pulled_at",
-        json_scalar("_v", "Symbol").alias("ticker"),
-        *[json_scalar("_v", key).alias(name) for name, key in PROFILE_FIELDS],
-        strict_bigint(json_scalar("_v", "MarketCapitalization"), "MarketCapitalization").alias(
-            "market_cap"
-        ),
+        F.col("_p")["Symbol"].alias("ticker"),
+        *[F.col("_p")[key].alias(name) for name, key in PROFILE_FIELDS],
+        strict_bigint(F.col("_p")[CAP_KEY], CAP_KEY).alias("market_cap"),
     )
-    return typed.where(F.col("ticker").isNotNull())
 
 
 def latest_profiles(bronze_overview: DataFrame) -> DataFrame:
@@ -111,12 +107,15 @@ def latest_profiles(bronze_overview: DataFrame) -> DataFrame:
     )
 
 
-# Typed reading of the daily series: one struct of field texts per date key.
-SERIES_SCHEMA = (
-    f"`{SERIES_KEY}`: map<string, struct<"
-    + ", ".join(f"`{key}`: string" for _, key in [*BAR_FIELDS, VOLUME_FIELD])
-    + ">>"
-)
+BAR_KEYS = [key for _, key in [*BAR_FIELDS, VOLUME_FIELD]]
+
+
+def series_bars(raw_json, strict: bool = False) -> Column:
+    """The daily series of a payload: a map from date key to the texts of its bar; NULL without a series.
+
+    With ``strict``, a payload that is not valid JSON fails the job.
+    """
+    return object_structs(raw_json, SERIES_KEY, BAR_KEYS, strict)
 
 
 def price_observations(bronze_prices: DataFrame) -> DataFrame:
@@ -126,25 +125,13 @@ def price_observations(bronze_prices: DataFrame) -> DataFrame:
     every price or volume a number; anything else fails the job. Payloads
     without a daily series give no bars.
 
-    The series is read with an explicit schema, so the JSON reader streams
-    each payload once into typed bars and skips everything else in it.
+    A date whose value is not an object gives a bar without values.
     """
-    parsed = bronze_prices.select(
+    bars = bronze_prices.select(
         "symbol",
         "ingested_at",
         pull_time("ingested_at").alias("ingested_at_ts"),
-        "raw_json",
-    )
-    # Only payloads without a series, or not JSON at all, are read a second time.
-    series = F.coalesce(
-        read_object("raw_json", SERIES_SCHEMA)[SERIES_KEY],
-        F.from_json(require_json("raw_json"), f"struct<{SERIES_SCHEMA}>")[SERIES_KEY],
-    )
-    bars = parsed.select(
-        "symbol",
-        "ingested_at",
-        "ingested_at_ts",
-        F.explode(series).alias("_date", "_bar"),
+        F.explode(series_bars("raw_json", strict=True)).alias("_date", "_bar"),
     )
     vol_name, vol_key = VOLUME_FIELD
     return bars.select(

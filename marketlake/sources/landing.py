@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions import format_compact, has_key, is_json, object_keys
+from marketlake.functions import format_compact, has_key, is_json, object_keys, read_fields
 
 # Datasets the loader knows: folder name -> API function.
 DATASETS = {"overview": "OVERVIEW", "time_series_daily": "TIME_SERIES_DAILY"}
@@ -101,8 +101,8 @@ def read_envelopes(landing: DataFrame) -> DataFrame:
     for k in ENVELOPE_KEYS:
         complete = complete & F.coalesce(F.array_contains(keys, F.lit(k)), F.lit(False))
     env = F.from_json("content", ENVELOPE_SCHEMA)
-    # Read as text, a JSON string loses its quotes and null becomes NULL.
-    data = F.try_variant_get(F.try_parse_json("content"), "$.data", "variant")
+    # Read as text, a JSON string loses its quotes and null becomes NULL; an array of one keeps them.
+    data = F.from_json("content", "data variant")["data"]
     scalar = F.when(F.schema_of_variant(data).isin("STRING", "VOID"), F.to_json(data))
     parsed = eligible.select(
         "path",
@@ -165,10 +165,9 @@ def triage_responses(responses: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     valid = is_json(body)
-    v = F.try_parse_json(body)
 
     def text(key):
-        return F.try_variant_get(v, f'$["{key}"]', "string")
+        return read_fields(body, key)[key]
 
     outcome = (
         F.when(F.col("http_status") >= 400, F.lit("http_error"))
@@ -214,9 +213,10 @@ def landing_files_from(triaged: DataFrame, source: str = "market_api") -> DataFr
         F.lit(source).alias("_source"),
         F.col("r.function").alias("_function"),
         F.col("r.symbol").alias("_symbol"),
-        F.parse_json(F.col("r.body")).alias("data"),
     )
-    return newest.select("path", F.to_json(envelope, {"pretty": "true"}).alias("content"))
+    # The body goes in as it came, so nothing in it can stop a response from landing.
+    head = F.regexp_replace(F.to_json(envelope, {"pretty": "true"}), r"\s*\}$", ',\n  "data" : ')
+    return newest.select("path", F.concat(head, F.trim("r.body"), F.lit("\n}")).alias("content"))
 
 
 def write_landing(files: DataFrame, root: str) -> DataFrame:

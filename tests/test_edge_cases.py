@@ -8,6 +8,8 @@ import pytest
 
 from marketlake.plans import audits, models
 from marketlake.plans.checks import check_model
+from marketlake.sources import landing
+from marketlake.sources import raw as raw_tables
 from tests.conftest import JOB_FAILURES, bronze, price_row, profile_row
 
 T = dt.datetime
@@ -116,3 +118,53 @@ def test_run_started_by_unreadable_stamp_starts_at_first_readable_time(spark):
     ]
     rows = sorted((r.dbt_valid_from, r.sector) for r in models.company_history(bronze(spark, profiles)).collect())
     assert rows == [(T(2024, 1, 2), "A"), (T(2024, 1, 3), "B")]
+
+
+def _odd_payloads():
+    """Made-up price payloads with single odd values among good ones."""
+    good = '"2024-01-02": {"1. open": "1", "4. close": "2", "5. volume": "3"}'
+    series = [
+        f'{good}, "2024-01-03": "oops"',
+        f'{good}, "2024-01-03": null',
+        f'{good}, "2024-01-03": {{"1. open": {{"x": 1}}, "4. close": [1], "5. volume": 7}}',
+        f'{good}, "2024-01-03": {{"1. open": "9"}}',
+    ]
+    return ['{"Note": 1, "Note": 2, "Time Series (Daily)": {%s}}' % days for days in series]
+
+
+def test_one_odd_day_loses_no_other_bar(spark):
+    rows = [("20240104T000000Z", "test", "TIME_SERIES_DAILY", f"S{i}", text) for i, text in enumerate(_odd_payloads())]
+    raw = bronze(spark, rows)
+    found = {(r.symbol, r.price_date.day): (r.open_price, r.close_price, r.volume) for r in models.daily_prices(raw).collect()}
+    assert {key: value for key, value in found.items() if key[1] == 2} == {(f"S{i}", 2): (1, 2, 3) for i in range(4)}
+    assert [found[f"S{i}", 3] for i in range(4)] == [(None,) * 3, (None,) * 3, (None, None, 7), (9, None, None)]
+    assert audits.cast_failures(bronze(spark, []), raw).count() == 0
+
+
+def test_text_in_a_price_fails_the_build_and_is_listed(spark):
+    payload = '{"Time Series (Daily)": {"2024-01-02": {"1. open": "{1}"}, "2024-01-03": "oops", "x": {"5. volume": "1.5"}}}'
+    raw = bronze(spark, [("20240104T000000Z", "test", "TIME_SERIES_DAILY", "S", payload)])
+    with pytest.raises(JOB_FAILURES):
+        models.daily_prices(raw).collect()
+    found = audits.cast_failures(bronze(spark, []), raw)
+    assert sorted((r.field, r.value) for r in found.collect()) == [("1. open", "{1}"), ("5. volume", "1.5"), ("date", "x")]
+
+
+def test_a_repeated_key_does_not_hide_a_profile(spark):
+    payload = '{"Symbol": "AAA", "EPS": "1", "EPS": "2", "Name": "A", "MarketCapitalization": %s}'
+    raw = bronze(spark, [("20240104T000000Z", "test", "OVERVIEW", "AAA", payload % "123")])
+    assert [(r.ticker, r.company_name, r.market_cap) for r in models.latest_profiles(raw).collect()] == [("AAA", "A", 123)]
+    assert audits.payload_parse_failures(raw, bronze(spark, [])).count() == 0
+    broken = bronze(spark, [("20240104T000000Z", "test", "OVERVIEW", "AAA", payload % "123.0")])
+    with pytest.raises(JOB_FAILURES):
+        models.latest_profiles(broken).collect()
+    assert [r.value for r in audits.cast_failures(broken, bronze(spark, [])).collect()] == ["123.0"]
+
+
+def test_a_repeated_key_in_a_body_stops_no_response(spark):
+    bodies = ['{"Symbol": "AAA", "EPS": 1, "EPS": 2}', ' {\n "Symbol": "BBB"}\n', "[]", '"text"']
+    rows = [(i, "OVERVIEW", f"S{i}", dt.datetime(2024, 1, 2), 200, body) for i, body in enumerate(bodies)]
+    triaged = landing.triage_responses(spark.createDataFrame(rows, raw_tables.RESPONSES_SCHEMA))
+    read = {r.symbol: r for r in landing.read_envelopes(landing.landing_files_from(triaged)).collect()}
+    assert {r.status for r in read.values()} == {"ok"}
+    assert [read[f"S{i}"].data_json for i in range(4)] == ['{"Symbol":"AAA","EPS":1,"EPS":2}', '{"Symbol":"BBB"}', "[]", '"text"']

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import JOB_FAILURES
 from marketlake.functions import (
-    json_scalar,
-    parse_payload,
+    read_fields,
     pull_time,
     stamp_form,
     strict_bigint,
@@ -44,13 +43,14 @@ def test_pull_time_and_form(spark):
         assert got[s] == (t, f), s
 
 
-def test_json_scalar_rules(spark):
-    # Made-up payloads covering every value kind.
-    text = '{"s": " Mixed Case ", "n": 12, "b": true, "z": null, "o": {"x": 1}, "a": [1], "u": "caf\\u00e9"}'
-    df = spark.createDataFrame([(text,), ("{not json",)], "j string").select(parse_payload("j", strict=False).alias("v"))
-    rows = df.select(*[json_scalar("v", k).alias(k) for k in ["s", "n", "b", "z", "o", "a", "u", "missing"]]).collect()
-    assert tuple(rows[0]) == (" Mixed Case ", "12", "true", None, None, None, "café", None)
-    assert tuple(rows[1]) == (None,) * 8
+def test_fields_read_as_text(spark):
+    # Made-up payloads covering every value kind; a key that occurs twice hides nothing.
+    text = '{"s": " Mixed Case ", "n": 12, "b": true, "z": null, "o": {"x": 1, "x": 2}, "a": [1], "u": "caf\\u00e9", "f": 123.0, "t": "[1]"}'
+    keys = ["s", "n", "b", "z", "o", "a", "u", "missing", "f", "t"]
+    df = spark.createDataFrame([(text,), ("{not json",), ("[1]",), (text + " x",)], "j string").select(read_fields("j", *keys).alias("r"))
+    rows = [tuple(row) for row in df.select("r.*").collect()]
+    assert rows[0] == (" Mixed Case ", "12", "true", None, None, None, "café", None, "123.0", "[1]")
+    assert rows[1:] == [(None,) * 10] * 3
 
 
 @pytest.mark.parametrize(
