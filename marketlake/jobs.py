@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.plans import audits, build, models
+from marketlake.plans import audits, build, models, reports
 from marketlake.session import new_workspace, prepare
 from marketlake.sources import landing, raw
 from marketlake.sources.bronze import RawStore, load_landing
@@ -348,6 +348,52 @@ def exchange_violations(spark: SparkSession, root: str) -> DataFrame:
     return audits.exchange_violations(latest_profiles(spark, root))
 
 
+# ----------------------------------------------------------------- reports
+
+
+def price_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Trading days missing inside each symbol's daily prices."""
+    return reports.price_gaps(daily_prices(spark, root))
+
+
+def refetch_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Requests to repeat, because their newest response was rejected or empty."""
+    prepare(spark)
+    return reports.refetch_queue(raw.api_responses(spark, root))
+
+
+def payload_schema_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every field the provider has sent, with its type and when it was seen."""
+    prices, overview = _raw(spark, root)
+    return reports.payload_schema_inventory(audits.tagged(overview, prices))
+
+
+def profile_field_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How often each profile field was missing, by load day."""
+    return reports.profile_field_coverage(raw.bronze_overview(spark, root))
+
+
+def restated_bar_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct bar of a symbol and date, with the pull that first carried it."""
+    return reports.restated_bar_history(price_observations(spark, root))
+
+
+def symbol_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """When each symbol began and stopped trading, and the pulls that show it."""
+    return reports.symbol_lifecycle(raw.bronze_prices(spark, root))
+
+
+def period_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly and monthly bars per symbol."""
+    return reports.period_bars(daily_prices(spark, root))
+
+
+def sector_index(spark: SparkSession, root: str) -> DataFrame:
+    """Daily growth of each sector, weighted by the market caps known before the day."""
+    prices, overview = _raw(spark, root)
+    return reports.sector_index(models.daily_prices(prices), models.profile_observations(overview))
+
+
 # --------------------------------------------------------- building blocks
 #
 # The steps inside the models, each shown over the raw tables, to inspect or

@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.session import new_workspace
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -55,3 +57,10 @@ def publish(spark: SparkSession, df: DataFrame, database: str, name: str, folder
     full = f"{database}.{name}"
     point_table(spark, full, path)
     return spark.table(full)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back, for results that are used more than once."""
+    path = new_workspace(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
