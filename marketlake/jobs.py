@@ -16,10 +16,13 @@ your own for other data.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.plans import audits, build, models, reports
+from marketlake.operators.quality import run_checks
+from marketlake.plans import audits, build, checks, maintenance, models, reports
 from marketlake.session import new_workspace, prepare
 from marketlake.sources import landing, raw
 from marketlake.sources.bronze import RawStore, load_landing
@@ -99,27 +102,14 @@ def quality_report(spark: SparkSession, root: str, location: str | None = None)
     Models are written once under ``location`` and checked there; nothing is
     withheld (see ``warehouse_build`` for the build that withholds).
     """
-    from marketlake.plans import checks
-    from marketlake.sources import tables
-
-    prices, overview = _raw(spark, root)
-    location = location or new_workspace(spark, "quality")
-    folder = f"{location}/tables"
-    stored = {}
+    return _checked(spark, root, location, [(name, checks.SUITE[name]) for name in checks.MODEL_NAMES])
 
-    def store(name, df):
-        stored[name] = spark.read.parquet(tables.write_version(df, f"{folder}/{name}"))
-        return stored[name]
 
-    store(checks.STG_OVERVIEW, models.latest_profiles(overview))
-    p = store(checks.STG_DAILY_PRICES, models.daily_prices(prices))
-    h = store(checks.DIM_HISTORY, models.company_history(overview))
-    store(checks.FCT_PRICES, models.facts_from(p, models.add_effective(h)))
-    reports = [checks.check_model(stored[name], name) for name in checks.MODEL_NAMES]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+def _checked(spark: SparkSession, root: str, location: str | None, suite: list) -> DataFrame:
+    """Write the models that ``suite`` names once, and run its rules on them as stored."""
+    prices, overview = _raw(spark, root)
+    stored = build.write_models(spark, prices, overview, location or new_workspace(spark, "quality"), [name for name, _ in suite])
+    return functools.reduce(DataFrame.unionByName, [run_checks(stored[name], name, rules) for name, rules in suite])
 
 
 def warehouse_build(
@@ -131,10 +121,20 @@ def warehouse_build(
     return build.build_warehouse(spark, prices, overview, location, database)
 
 
+def quarantined_build(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Build the four models without the raw rows that would make them fail; report what was kept."""
+    prices, overview = _raw(spark, root)
+    return maintenance.quarantined_build(spark, prices, overview, location or new_workspace(spark, "quarantine"))
+
+
 def model_views(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the raw tables and models as SQL views; report their row counts."""
+    """Publish the raw tables and models as SQL views; report their row counts.
+
+    The models are written once, so that neither the report nor later queries build them again.
+    """
     prices, overview = _raw(spark, root)
-    return build.publish_views(spark, build.model_frames(prices, overview))
+    stored = build.write_models(spark, prices, overview, new_workspace(spark, "views"))
+    return build.publish_views(spark, {"overview": overview, "time_series_daily": prices} | stored)
 
 
 def source_freshness(spark: SparkSession, root: str, as_of: str = FRESHNESS_AS_OF) -> DataFrame:
@@ -525,53 +525,37 @@ def collapse_runs(spark: SparkSession, root: str) -> DataFrame:
     return collapse(runs, ["ticker"], "pulled_at", models.TRACKED, run="version_id", valid_from="dbt_valid_from")
 
 
-def _lazy_report(spark: SparkSession, root: str, check: str) -> DataFrame:
-    from marketlake.operators.quality import run_checks
-    from marketlake.plans import checks
-
-    prices, overview = _raw(spark, root)
-    frames = {
-        checks.STG_OVERVIEW: models.latest_profiles(overview),
-        checks.STG_DAILY_PRICES: models.daily_prices(prices),
-        checks.DIM_HISTORY: models.company_history(overview),
-        checks.FCT_PRICES: models.price_facts(prices, overview),
-    }
-    parts = [
-        run_checks(frames[name], name, [r for r in checks.SUITE[name] if r.check == check])
-        for name in checks.MODEL_NAMES
-        if any(r.check == check for r in checks.SUITE[name])
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _one_check(spark: SparkSession, root: str, check: str) -> DataFrame:
+    """The declared assertions of one kind, over the models that have any."""
+    suite = [(name, [rule for rule in checks.SUITE[name] if rule.check == check]) for name in checks.MODEL_NAMES]
+    return _checked(spark, root, None, [(name, rules) for name, rules in suite if rules])
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """The not-null assertions of the four models."""
-    return _lazy_report(spark, root, "not_null")
+    return _one_check(spark, root, "not_null")
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """The single-column uniqueness assertion (ticker of the latest profiles)."""
-    return _lazy_report(spark, root, "unique")
+    return _one_check(spark, root, "unique")
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     """The accepted-exchange assertion of the latest profiles."""
-    return _lazy_report(spark, root, "accepted_values")
+    return _one_check(spark, root, "accepted_values")
 
 
 def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
     """The (symbol, price_date) key assertions of the daily prices and the facts."""
-    return _lazy_report(spark, root, "unique_combination")
+    return _one_check(spark, root, "unique_combination")
 
 
 def check_between(spark: SparkSession, root: str) -> DataFrame:
     """The warn-level range assertions (market cap, close, volume)."""
-    return _lazy_report(spark, root, "between")
+    return _one_check(spark, root, "between")
 
 
 def check_row_count(spark: SparkSession, root: str) -> DataFrame:
     """The at-least-one-row assertion of the fact table."""
-    return _lazy_report(spark, root, "row_count")
+    return _one_check(spark, root, "row_count")

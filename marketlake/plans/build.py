@@ -11,6 +11,7 @@ withhold anything.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -100,16 +101,39 @@ def build_failed(report: DataFrame) -> bool:
     return any(r["status"] == "skipped" and not (withheld and r["model"] == checks.FCT_PRICES) for r in rows)
 
 
-def model_frames(bronze_prices: DataFrame, bronze_overview: DataFrame) -> dict[str, DataFrame]:
-    """The raw tables and the four models under their published names."""
-    return {
-        "overview": bronze_overview,
-        "time_series_daily": bronze_prices,
-        checks.STG_OVERVIEW: models.latest_profiles(bronze_overview),
-        checks.STG_DAILY_PRICES: models.daily_prices(bronze_prices),
-        checks.DIM_HISTORY: models.company_history(bronze_overview),
-        checks.FCT_PRICES: models.price_facts(bronze_prices, bronze_overview),
+def write_models(
+    spark: SparkSession,
+    bronze_prices: DataFrame,
+    bronze_overview: DataFrame,
+    location: str,
+    names: Iterable[str] = tuple(checks.MODEL_NAMES),
+    database: str | None = None,
+) -> dict[str, DataFrame]:
+    """Write models once each and return them as stored; nothing is checked or withheld.
+
+    Only the models in ``names`` and those they need are built. With a
+    ``database`` they are also published there under their names.
+    """
+    if database:
+        tables.ensure_namespace(spark, database, f"{location}/{database}.db")
+    needed = {*names} | ({checks.STG_DAILY_PRICES, checks.DIM_HISTORY} if checks.FCT_PRICES in names else set())
+    stored: dict[str, DataFrame] = {}
+    plans = {
+        checks.STG_OVERVIEW: lambda: models.latest_profiles(bronze_overview),
+        checks.STG_DAILY_PRICES: lambda: models.daily_prices(bronze_prices),
+        checks.DIM_HISTORY: lambda: models.company_history(bronze_overview),
+        checks.FCT_PRICES: lambda: models.facts_from(
+            stored[checks.STG_DAILY_PRICES], models.add_effective(stored[checks.DIM_HISTORY])
+        ),
     }
+    for name in checks.MODEL_NAMES:
+        if name not in needed:
+            continue
+        if database:
+            stored[name] = tables.publish(spark, plans[name](), database, name, f"{location}/tables")
+        else:
+            stored[name] = spark.read.parquet(tables.write_version(plans[name](), f"{location}/tables/{name}"))
+    return stored
 
 
 def publish_views(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
