@@ -238,22 +238,22 @@ def write_landing(files: DataFrame, root: str) -> DataFrame:
     target = re.sub("^s3[an]:", "s3:", target)
 
     # The task function carries everything it needs, so executors only need
-    # pandas and pyarrow, not this package.
+    # pyarrow, not this package.
     def write(batches):
         import os
         import re as _re
         import uuid as _uuid
 
-        import pandas as pd
+        import pyarrow as pa
         import pyarrow.fs as pafs
 
         if "://" in target and not target.startswith("file:"):
             fs, base = pafs.FileSystem.from_uri(target)
         else:
             fs, base = pafs.LocalFileSystem(), _re.sub(r"^file:(//)?", "", target)
-        for pdf in batches:
+        for batch in batches:
             sizes = []
-            for path, content in zip(pdf["stored"], pdf["content"]):
+            for path, content in zip(batch["stored"].to_pylist(), batch["content"].to_pylist()):
                 data = content.encode("utf-8")
                 final = f"{base}/{path}"
                 tmp = f"{final}.{_uuid.uuid4().hex[:8]}.tmp"
@@ -262,6 +262,6 @@ def write_landing(files: DataFrame, root: str) -> DataFrame:
                     out.write(data)
                 fs.move(tmp, final)
                 sizes.append(len(data))
-            yield pd.DataFrame({"path": pdf["path"], "bytes": pd.Series(sizes, dtype="int64")})
+            yield pa.record_batch([batch["path"], pa.array(sizes, pa.int64())], ["path", "bytes"])
 
-    return files.select("path", "content", stored_name(F.col("path")).alias("stored")).mapInPandas(write, "path string, bytes bigint")
+    return files.select("path", "content", stored_name(F.col("path")).alias("stored")).mapInArrow(write, "path string, bytes bigint")
