@@ -1,12 +1,9 @@
 """Incremental maintenance of the models from newly loaded raw rows.
 
-Plain Parquet has no MERGE, so each stored model is partitioned and a merge
-rewrites only the partitions its batch touches:
-
-- daily prices by month of ``price_date`` (a batch of pulls covers recent
-  months only);
-- the profile observation log, the type 2 history, the latest profiles and
-  the price facts by a hash bucket of the ticker (or symbol).
+Plain Parquet has no MERGE, so a merge writes the table anew, as one complete
+version that takes effect at once. What a merge saves is parsing: only the new
+raw rows are read, and only the histories and facts they touch are worked out
+again. Rows of other symbols are copied as they are.
 
 The type 2 history cannot be merged from its versions alone: a late pull
 inside a run can split it, and the pulls that extended the run are no longer
@@ -15,218 +12,97 @@ log next to the history, and the history of every ticker in a batch is
 rebuilt from its log. All merges are idempotent: applying the same batch
 again leaves every table unchanged, so a retried batch or a rerun after a
 stop is harmless.
-
-Rewritten partitions go to new folders and take effect together, in one small
-commit, so a merge that stops half-way leaves its table as it was.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from marketlake.operators import latest_per_key, month_bucket, scd2
+from marketlake.operators import latest_per_key, scd2
 from marketlake.plans import models
 from marketlake.plans.models import BAR, HISTORY_COLUMNS, TRACKED
-from marketlake.session import checkpoint_root
-
-# Hash buckets of tickers for partitioning the per-ticker tables. The set of
-# buckets is bounded by this number whatever the data size.
-TICKER_BUCKETS = 64
-
-COMMITS_SCHEMA = "partition string, number bigint, version string, row_schema string"
-# How Spark names the folder of rows without a partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def ticker_bucket(c, buckets: int = TICKER_BUCKETS) -> F.Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
-
-
-class PartitionedTable:
-    """A Parquet table partitioned by one column derived from its rows.
-
-    A write puts its partitions in a new folder and then commits them with one
-    small file that names the folder each is in from now on. Readers follow the
-    newest commits, so a write that stops half-way changes nothing and can be
-    made again. Replaced partitions stay on disk for readers that still use them.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, part: str, part_of):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.part = part
-        self.part_of = part_of
-
-    def _newest(self) -> list:
-        """The newest commit of each partition, in order; an empty table has one without a partition."""
-        try:
-            commits = self.spark.read.schema(COMMITS_SCHEMA).parquet(f"{self.path}/commits")
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
-        newest = commits.groupBy("partition").agg(F.max(F.struct("number", "version", "row_schema")).alias("c"))
-        return newest.select("partition", "c.*").orderBy("number").collect()
-
-    def exists(self) -> bool:
-        return bool(self._newest())
-
-    def read(self) -> DataFrame:
-        return self._read(self._newest())
-
-    def read_parts(self, parts: list[str]) -> DataFrame:
-        """Rows of the given partitions only."""
-        return self._read(self._newest(), set(parts))
-
-    def _read(self, commits: list, parts: set[str] | None = None) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"no table at {self.path}")
-        schema = StructType.fromJson(json.loads(commits[-1].row_schema))
-        folders = [
-            f"{self.path}/version={c.version}/{self.part}={c.partition}"
-            for c in commits
-            if c.partition is not None and (parts is None or c.partition in parts)
-        ]
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def parts_of(self, df: DataFrame) -> list[str]:
-        """Partitions that rows of ``df`` fall in; bounded by the partitioning."""
-        return self._distinct(df.select(self.part_of.alias("_p")), "_p")
-
-    @staticmethod
-    def _distinct(df: DataFrame, part: str) -> list[str]:
-        value = F.coalesce(F.col(part).cast("string"), F.lit(NULL_PARTITION))
-        return [r[0] for r in df.select(value).distinct().collect()]
-
-    def write_all(self, df: DataFrame) -> None:
-        """Create the table from ``df``; an existing table is never written over."""
-        if self.exists():
-            raise FileExistsError(f"there is a table at {self.path}")
-        self.replace_parts(df)
-
-    def replace_parts(self, df: DataFrame) -> None:
-        """Replace just the partitions that rows of ``df`` fall in, all at once."""
-        version = uuid.uuid4().hex[:12]
-        folder = f"{self.path}/version={version}"
-        df.withColumn(self.part, self.part_of).write.partitionBy(self.part).parquet(folder)
-        stored = StructType([*df.schema.fields, StructField(self.part, StringType())])
-        parts = self._distinct(self.spark.read.schema(stored).parquet(folder), self.part)
-        commits = self._newest()
-        number = commits[-1].number + 1 if commits else 1
-        rows = [(part, number, version, df.schema.json()) for part in parts or ([] if commits else [None])]
-        if rows:
-            new = self.spark.createDataFrame(rows, COMMITS_SCHEMA).coalesce(1)
-            new.write.mode("append").parquet(f"{self.path}/commits")
+from marketlake.sources.tables import VersionedTable, materialize
 
 
 class ModelStore:
     """Stored models of one warehouse, under ``location``, kept by merges."""
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = TICKER_BUCKETS):
+    def __init__(self, spark: SparkSession, location: str):
         loc = location.rstrip("/")
         self.spark = spark
-        self.prices = PartitionedTable(spark, f"{loc}/daily_prices", "price_month", month_bucket("price_date"))
-        self.observations = PartitionedTable(
-            spark, f"{loc}/profile_observations", "ticker_bucket", ticker_bucket("ticker", buckets)
-        )
-        self.history = PartitionedTable(spark, f"{loc}/company_history", "ticker_bucket", ticker_bucket("ticker", buckets))
-        self.profiles = PartitionedTable(spark, f"{loc}/latest_profiles", "ticker_bucket", ticker_bucket("ticker", buckets))
-        self.facts = PartitionedTable(spark, f"{loc}/price_facts", "symbol_bucket", ticker_bucket("symbol", buckets))
+        self.prices = VersionedTable(spark, f"{loc}/daily_prices")
+        self.observations = VersionedTable(spark, f"{loc}/profile_observations")
+        self.history = VersionedTable(spark, f"{loc}/company_history")
+        self.profiles = VersionedTable(spark, f"{loc}/latest_profiles")
+        self.facts = VersionedTable(spark, f"{loc}/price_facts")
 
     # ------------------------------------------------------------ full builds
 
     def build(self, bronze_prices: DataFrame, bronze_overview: DataFrame) -> None:
         """Build every stored model from whole raw tables."""
-        self.prices.write_all(models.daily_prices(bronze_prices))
-        self.observations.write_all(_observation_log(bronze_overview))
-        self.history.write_all(models.company_history(bronze_overview))
-        self.profiles.write_all(models.latest_profiles(bronze_overview))
-        prices, history = self.prices.read(), self.history.read()
-        self.facts.write_all(models.facts_from(prices, models.add_effective(history)))
+        self.prices.create(models.daily_prices(bronze_prices))
+        self.observations.create(_observation_log(bronze_overview))
+        self.history.create(models.company_history(bronze_overview))
+        self.profiles.create(models.latest_profiles(bronze_overview))
+        self.facts.create(models.facts_from(self.prices.read(), models.add_effective(self.history.read())))
 
     # ------------------------------------------------------------------ merges
 
     def merge_prices(self, batch: DataFrame) -> DataFrame:
         """Upsert the newest bars of raw price rows ``batch``; return the symbols touched."""
-        new = models.daily_prices(batch)
-        if not self.prices.exists():
-            self.prices.write_all(new)
-            return new.select("symbol").distinct()
-        parts = self.prices.parts_of(new)
-        if not parts:
-            return new.select("symbol").distinct()
-        both = self.prices.read_parts(parts).unionByName(new)
-        merged = latest_per_key(both, ["symbol", "price_date"], "ingested_at_ts", tiebreak=BAR)
-        self.prices.replace_parts(merged)
+        new = materialize(models.daily_prices(batch), "new-prices")
+        if self.prices.exists():
+            both = self.prices.read().unionByName(new)
+            self.prices.replace(latest_per_key(both, ["symbol", "price_date"], "ingested_at_ts", tiebreak=BAR))
+        else:
+            self.prices.create(new)
+        # All of them, changed or not: after a stop the facts may still lack what the prices have.
         return new.select("symbol").distinct()
 
     def merge_profiles(self, batch: DataFrame) -> None:
         """Keep the newest valid profile per ticker given raw profile rows ``batch``."""
         new = models.latest_profiles(batch)
         if not self.profiles.exists():
-            self.profiles.write_all(new)
+            self.profiles.create(new)
             return
-        parts = self.profiles.parts_of(new)
-        if not parts:
-            return
-        both = self.profiles.read_parts(parts).unionByName(new)
+        both = self.profiles.read().unionByName(new)
         merged = latest_per_key(both, ["ticker"], "ingested_at_ts", tiebreak=[*TRACKED, "symbol", "ingested_at"])
-        self.profiles.replace_parts(merged.select(*new.columns))
+        self.profiles.replace(merged)
 
     def merge_history(self, batch: DataFrame) -> DataFrame:
-        """Fold raw profile rows ``batch`` into the history; return the tickers touched.
+        """Fold raw profile rows ``batch`` into the history; return the tickers whose history is rebuilt.
 
         Late pulls may split or re-close stored versions: every ticker in the
         batch gets its history rebuilt from its whole observation log.
         """
-        new_obs = _observation_log(batch)
-        tickers = new_obs.select("ticker").distinct()
+        new = materialize(_observation_log(batch), "new-observations")
+        tickers = new.select("ticker").distinct()
         if not self.observations.exists():
-            self.observations.write_all(new_obs)
-            self.history.write_all(_history_of(new_obs))
-            return tickers
-        parts = self.observations.parts_of(new_obs)
-        if not parts:
+            self.observations.create(new)
+            self.history.create(_history_of(new))
             return tickers
-        log = self.observations.read_parts(parts).unionByName(new_obs).distinct()
-        self.observations.replace_parts(log)
-        log = self.observations.read_parts(parts)
-        touched = log.join(tickers, "ticker", "left_semi")
-        kept = self.history.read_parts(parts).join(tickers, "ticker", "left_anti") if self.history.exists() else None
-        rebuilt = _history_of(touched)
-        self.history.replace_parts(rebuilt if kept is None else kept.unionByName(rebuilt))
+        self.observations.replace(self.observations.read().unionByName(new).distinct())
+        rebuilt = _history_of(self.observations.read().join(tickers, "ticker", "left_semi"))
+        if self.history.exists():
+            self.history.replace(self.history.read().join(tickers, "ticker", "left_anti").unionByName(rebuilt))
+        else:  # a first merge that stopped between its two tables
+            self.history.create(rebuilt)
         return tickers
 
     def refresh_facts(self, symbols: DataFrame) -> None:
         """Recompute the fact rows of ``symbols`` from the stored prices and history."""
-        symbols = symbols.select(F.col(symbols.columns[0]).alias("symbol")).distinct()
+        prices, history = self.prices.read(), self.history.read()
         if not self.facts.exists():
-            prices, history = self.prices.read(), self.history.read()
-            self.facts.write_all(models.facts_from(prices, models.add_effective(history)))
+            self.facts.create(models.facts_from(prices, models.add_effective(history)))
             return
-        parts = self.facts.parts_of(symbols)
-        if not parts:
-            return
-        prices = self.prices.read().join(symbols, "symbol", "left_semi")
-        history = self.history.read_parts(parts).join(
-            symbols.select(F.col("symbol").alias("ticker")), "ticker", "left_semi"
-        )
-        fresh = models.facts_from(prices, models.add_effective(history))
-        kept = self.facts.read_parts(parts).join(symbols, "symbol", "left_anti")
-        self.facts.replace_parts(kept.unionByName(fresh))
+        symbols = symbols.select(F.col(symbols.columns[0]).alias("symbol")).distinct()
+        own = history.join(symbols.select(F.col("symbol").alias("ticker")), "ticker", "left_semi")
+        fresh = models.facts_from(prices.join(symbols, "symbol", "left_semi"), models.add_effective(own))
+        self.facts.replace(self.facts.read().join(symbols, "symbol", "left_anti").unionByName(fresh))
 
     def apply(self, bronze_prices: DataFrame | None, bronze_overview: DataFrame | None) -> None:
         """Merge newly loaded raw rows of both tables and refresh the facts they touch."""
-        checkpoint_root(self.spark)
         touched = []
         if bronze_prices is not None:
             touched.append(self.merge_prices(bronze_prices))
@@ -237,7 +113,7 @@ class ModelStore:
             symbols = touched[0]
             for t in touched[1:]:
                 symbols = symbols.unionByName(t)
-            self.refresh_facts(symbols.distinct().checkpoint(eager=True))
+            self.refresh_facts(materialize(symbols.distinct(), "touched"))
 
 
 def _observation_log(bronze_overview: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.session import new_workspace
 
@@ -64,3 +66,47 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = new_workspace(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class VersionedTable:
+    """A Parquet table that changes only as a whole.
+
+    A change is a complete new version, written by Spark, and one small file
+    that makes it the current one. A write that stops before that changes nothing
+    and can be made again. Earlier versions stay on disk for readers that still
+    use them.
+    """
+
+    _POINTER = "number bigint, version string"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def _current(self) -> Row | None:
+        try:
+            return self.spark.read.schema(self._POINTER).parquet(f"{self.path}/current").orderBy(F.desc("number")).first()
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def exists(self) -> bool:
+        return self._current() is not None
+
+    def read(self) -> DataFrame:
+        current = self._current()
+        if current is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return self.spark.read.parquet(current.version)
+
+    def create(self, df: DataFrame) -> None:
+        """Write the first version; an existing table is never written over."""
+        if self.exists():
+            raise FileExistsError(f"there is a table at {self.path}")
+        self.replace(df)
+
+    def replace(self, df: DataFrame) -> None:
+        """Make ``df``, which may read this table, its whole content."""
+        version, current = write_version(df, self.path), self._current()
+        number = current.number + 1 if current else 1
+        self.spark.createDataFrame([(number, version)], self._POINTER).coalesce(1).write.mode("append").parquet(f"{self.path}/current")

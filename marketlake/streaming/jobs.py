@@ -13,11 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlake.operators import latest_per_key
 from marketlake.operators.quality import REPORT_SCHEMA
 from marketlake.plans import checks
-from marketlake.plans.incremental import ModelStore, PartitionedTable
+from marketlake.plans.incremental import ModelStore
 from marketlake.session import prepare
 from marketlake.sources import landing
 from marketlake.sources.bronze import RawStore, load_landing
 from marketlake.sources.raw import BRONZE_SCHEMA, RESPONSES_SCHEMA
+from marketlake.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +94,7 @@ def start_response_landing(
     """
     prepare(spark)
     loc = state_location.rstrip("/")
-    landed = PartitionedTable(spark, f"{loc}/landed", "path_bucket", F.pmod(F.xxhash64("path"), F.lit(64)).cast("int"))
+    landed = VersionedTable(spark, f"{loc}/landed")
     stream = spark.readStream.schema(RESPONSES_SCHEMA).parquet(responses_source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -103,11 +104,7 @@ def start_response_landing(
             F.col("landed_path").alias("path"), "fetched_at", "request_id"
         )
         candidates = latest_per_key(accepted, ["path"], "fetched_at", tiebreak=["request_id"])
-        if landed.exists():
-            parts = landed.parts_of(candidates)
-            held = landed.read_parts(parts) if parts else None
-        else:
-            held = None
+        held = landed.read() if landed.exists() else None
         if held is not None:
             j = candidates.alias("c").join(held.alias("h"), "path", "left")
             newer = F.col("h.fetched_at").isNull() | (
@@ -125,10 +122,7 @@ def start_response_landing(
         if held is not None:
             state = latest_per_key(held.unionByName(state), ["path"], "fetched_at", tiebreak=["request_id"])
         if winners.take(1):
-            if landed.exists():
-                landed.replace_parts(state)
-            else:
-                landed.write_all(state)
+            landed.replace(state)
         report = triaged.select(
             "request_id", "function", "symbol", "fetched_at", "http_status", "outcome", "message", "landed_path"
         )

@@ -31,7 +31,7 @@ NEW_PRICES = [
 
 
 def test_merges_equal_full_rebuild(spark, workdir):
-    store = ModelStore(spark, workdir, buckets=4)
+    store = ModelStore(spark, workdir)
     store.build(bronze(spark, OLD_PRICES), bronze(spark, OLD_PROFILES))
     for _ in range(2):
         store.apply(bronze(spark, NEW_PRICES), bronze(spark, NEW_PROFILES))
@@ -49,25 +49,25 @@ def test_merges_equal_full_rebuild(spark, workdir):
 
 
 def test_a_write_that_stopped_half_way_changes_nothing(spark, workdir):
-    store = ModelStore(spark, workdir, buckets=4)
-    # What a first write leaves behind when it stops before its commit.
-    Path(store.prices.path, "version=stopped", "_temporary").mkdir(parents=True)
+    store = ModelStore(spark, workdir)
+    # What a first write leaves behind when it stops before its version is current.
+    Path(store.prices.path, "v-stopped", "_temporary").mkdir(parents=True)
     assert not store.prices.exists()
     store.merge_prices(bronze(spark, OLD_PRICES))
     before = compare.spark_rows(store.prices.read())
-    folder = Path(store.prices.path, "version=stopped-too", "price_month=0")
-    folder.mkdir(parents=True)
+    folder = Path(store.prices.path, "v-stopped-too")
+    folder.mkdir()
     (folder / "part-0.parquet").write_bytes(b"half a file, made up for the test")
-    Path(store.prices.path, "commits", "_temporary").mkdir()
+    Path(store.prices.path, "current", "_temporary").mkdir()
     assert compare.spark_rows(store.prices.read()) == before
     with pytest.raises(FileExistsError):
-        store.prices.write_all(models.daily_prices(bronze(spark, NEW_PRICES)))
+        store.prices.create(models.daily_prices(bronze(spark, NEW_PRICES)))
     store.merge_prices(bronze(spark, NEW_PRICES))
     assert compare.spark_rows(store.prices.read()) == compare.spark_rows(models.daily_prices(bronze(spark, OLD_PRICES + NEW_PRICES)))
 
 
 def test_a_table_without_rows_can_be_stored(spark, workdir):
-    store = ModelStore(spark, workdir, buckets=4)
+    store = ModelStore(spark, workdir)
     store.build(bronze(spark, []), bronze(spark, []))
     assert store.prices.exists() and store.facts.read().count() == 0
     store.apply(bronze(spark, OLD_PRICES), bronze(spark, OLD_PROFILES))

@@ -47,7 +47,7 @@ def test_model_stream_equals_rebuild(spark, workdir):
         profile_row("20240105T000000Z", "AAA", Sector="B"),
         profile_row("20240103T000000Z", "AAA", Sector="C"),
     ]
-    store = ModelStore(spark, f"{workdir}/models", buckets=4)
+    store = ModelStore(spark, f"{workdir}/models")
     # Newest rows arrive first; older ones come later.
     for p, o in ((prices[:1], profiles[1:2]), (prices[1:], [profiles[0], profiles[2]])):
         spark.createDataFrame(p, BRONZE).write.mode("append").parquet(f"{workdir}/src/prices")
