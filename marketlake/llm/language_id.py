@@ -15,20 +15,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.words import mix, slices, text_bytes
 
 SPAN = 3
 CELLS = 1 << 14
-# The model is fitted on this many labelled texts at most, those whose ids
-# have the smallest hashes, and on the first SAMPLED_CHARS characters of each.
-SAMPLED, SAMPLED_CHARS = 3000, 20_000
+# The model is fitted on this many labelled texts at most: of each language
+# those whose ids have the smallest hashes, as many from each as there are.
+SAMPLED = 3000
 LANDMARKS = 200
 RIDGE = 1e-2
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]").search
+# Letters, but also numerals such as fractions.
+_LETTERS = re.compile(r"[^\W\d_]").finditer
 
 
 class Model(NamedTuple):
@@ -52,20 +53,42 @@ def presence(column: pa.Array) -> np.ndarray:
         inside = row[:last] == row[size - 1 :]
         cells = (mix(grams + np.uint64(size << 32)) % np.uint64(CELLS)).astype(np.int64)
         found[row[:last][inside], cells[inside]] = 1
-    return found / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
+    return _normal(found)
+
+
+def _normal(found: np.ndarray) -> np.ndarray:
+    return found.astype(np.float32) / np.sqrt(np.maximum(found.sum(axis=1, dtype=np.float32, keepdims=True), 1))
+
+
+def _packed_presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One bit for each n-gram of whole texts."""
+    for batch in slices(batches, size=1 << 20):
+        for start in range(0, batch.num_rows, 500):
+            part = batch.slice(start, 500)
+            bits = np.packbits(presence(part["text"]) > 0, axis=1)
+            yield pa.record_batch([part["doc_id"].cast(pa.int64()), part["lang"], pa.array([row.tobytes() for row in bits], pa.binary())], ["doc_id", "lang", "grams"])
+
+
+def has_letter(text: str | None) -> bool:
+    return any(found[0].isalpha() for found in _LETTERS(text or ""))
 
 
 def fit(docs: DataFrame, usable: Column) -> Model:
     """Learn from the ``text`` and ``lang`` of usable rows that have both."""
     labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLED).distinct()
-    sample = labelled.join(F.broadcast(chosen), "doc_id", "left_semi")
-    sample = sample.select("doc_id", F.substring("text", 1, SAMPLED_CHARS).alias("text"), "lang").limit(SAMPLED).toArrow()
-    sample = sample.sort_by([("doc_id", "ascending"), ("lang", "ascending"), ("text", "ascending")]).combine_chunks()
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    first = labelled.select("doc_id", "lang", rank.alias("rank")).where(F.col("rank") <= SAMPLED)
+    chosen = first.orderBy("rank", *order, "lang").limit(SAMPLED).select("doc_id", "lang").distinct()
+    sample = labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("doc_id", "text", "lang")
+    # Whole texts are read where they lie; what comes back has one size for all.
+    sample = sample.mapInArrow(_packed_presence, "doc_id long, lang string, grams binary").limit(SAMPLED).toArrow()
+    sample = sample.sort_by([("doc_id", "ascending"), ("lang", "ascending"), ("grams", "ascending")]).combine_chunks()
     languages = sorted(set(sample["lang"].to_pylist()))
     if not languages:
         return Model([], np.zeros((CELLS, 0), np.float32), np.zeros((0, 0), np.float32))
-    features = np.concatenate([presence(batch["text"]) for batch in sample.to_batches(500)])
+    bits = np.frombuffer(b"".join(sample["grams"].to_pylist()), np.uint8).reshape(-1, CELLS // 8)
+    features = _normal(np.unpackbits(bits, axis=1))
     wanted = np.array(sample["lang"].to_pylist())[:, None] == np.array(languages)
     # As many landmarks from each language as there are.
     rank = np.cumsum(wanted, axis=0)[wanted]
@@ -95,7 +118,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
         for batch in slices(batches, size=1 << 20):
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                letters = np.array([bool(_LETTER(text or "")) for text in part["text"].to_pylist()], bool)
+                letters = np.array([has_letter(text) for text in part["text"].to_pylist()], bool)
                 scores = presence(part["text"]) @ weights if model.languages else np.zeros((part.num_rows, 1))
                 best = np.where(letters & bool(model.languages), scores.argmax(axis=1), len(model.languages))
                 value = np.where(best < len(model.languages), scores.max(axis=1).clip(0, 1), 0.0)
