@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.words import slices, text_bytes
 
-# Remembered fragments; about 200 bytes each.
-MOST_FRAGMENTS = 1_200_000
+# Remembered fragments; about 250 bytes each.
+MOST_FRAGMENTS = 600_000
 _JOINED = 2000
 # Endings that the pre-tokenizer keeps apart from the word before them.
 _CONTRACTIONS = [b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d"]
@@ -42,8 +42,18 @@ def _byte_of() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
+@functools.lru_cache(maxsize=2)
+def token_bytes(definition: str) -> tuple[list[bytes], list[bytes]]:
+    """The bytes that each id of a byte-level tokenizer stands for, and its special tokens."""
+    tokenizer, byte_of = json.loads(definition), _byte_of()
+    added = {token["id"]: token["content"].encode() for token in tokenizer["added_tokens"]}
+    tokens = {i: bytes(map(byte_of.__getitem__, text)) for text, i in tokenizer["model"]["vocab"].items() if i not in added}
+    tokens |= added
+    return [tokens.get(i, b"") for i in range(max(tokens) + 1)], [*added.values()]
+
+
 class FragmentEncoder:
-    """Encodes and decodes with one byte-level tokenizer, given as the text of its JSON file."""
+    """Encodes with one byte-level tokenizer, given as the text of its JSON file."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -57,15 +67,11 @@ class FragmentEncoder:
             raise ValueError("cuts are certain only for tokenizers that leave texts as they are")
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        added = {i: token.content.encode() for i, token in self._tokenizer.get_added_tokens_decoder().items()}
-        self._special = re.compile(b"|".join(map(re.escape, added.values())) or b"(?!)")
-        byte_of = _byte_of()
-        tokens = {i: bytes(map(byte_of.__getitem__, text)) for text, i in self._tokenizer.get_vocab(False).items() if i not in added}
-        every = tokens | added
-        self._tokens = [every.get(i, b"") for i in range(max(every) + 1)]
-        self._lengths = np.array([len(token) for token in self._tokens])
-        self._cuts = _certain_cuts(tokens.values())
-        self._known: dict[bytes, np.ndarray] = {}
+        tokens, special = token_bytes(definition)
+        self._special = re.compile(b"|".join(map(re.escape, special)) or b"(?!)")
+        self._lengths = np.array([len(token) for token in tokens])
+        self._cuts = _certain_cuts(set(tokens) - set(special))
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts (null counts as empty), and where each text's begin and end."""
@@ -79,15 +85,11 @@ class FragmentEncoder:
         self._learn([fragment for fragment in distinct if fragment not in self._known])
         ids = [self._known[fragment] for fragment in distinct]
 
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         counts = lengths[which]
         ends = np.concatenate([[0], np.cumsum(counts)])
         places = np.repeat((np.cumsum(lengths) - lengths)[which] - ends[:-1], counts) + np.arange(ends[-1])
-        pool = np.concatenate([np.zeros(0, np.int32), *ids])
-        return pool[places], ends[np.searchsorted(bounds, edges)]
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self._tokens.__getitem__, ids))
+        return np.frombuffer(b"".join(ids), np.int32)[places], ends[np.searchsorted(bounds, edges)]
 
     def _bounds(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """Where fragments begin and end, the ends of texts included."""
@@ -120,15 +122,15 @@ class FragmentEncoder:
         parts = [chain[i : i + _JOINED] for i in range(0, len(chain), _JOINED)]
         for part, ids in zip(parts, self._library([b"".join(part) for part in parts])):
             ends = np.searchsorted(np.cumsum(self._lengths[ids]), np.cumsum([len(fragment) for fragment in part])) + 1
-            self._known.update(zip(part, np.split(ids, ends[:-1])))
-        self._known.update(zip(alone, self._library(alone)))
+            self._known.update(zip(part, [own.tobytes() for own in np.split(ids, ends[:-1])]))
+        self._known.update(zip(alone, [ids.tobytes() for ids in self._library(alone)]))
 
     def _library(self, texts: list[bytes]) -> list[np.ndarray]:
         found = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
         return [np.array(encoding.ids, np.int32) for encoding in found]
 
 
-def _certain_cuts(tokens: Iterator[bytes]) -> np.ndarray:
+def _certain_cuts(tokens: set[bytes]) -> np.ndarray:
     """For each pair of bytes: 1 if a text can be cut between them; 2 or 4 if white space may end there or a byte later."""
     cuts = np.ones((256, 256), np.uint8)
     for token in [*tokens, *_CONTRACTIONS]:
@@ -170,9 +172,11 @@ def decode_texts(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Only the table of tokens is needed here, not the tokenizer with its memory.
+        token = token_bytes(tokenizer)[0].__getitem__
         for batch in batches:
-            texts = [_encoder(tokenizer).decode(ids.values.to_pylist()) if ids.is_valid else b"" for ids in batch["ids"]]
-            texts = [text.decode(errors="replace") for text in texts]
+            found = (ids.values.to_pylist() if ids.is_valid else [] for ids in batch["ids"])
+            texts = [b"".join(map(token, ids)).decode(errors="replace") for ids in found]
             yield pa.record_batch([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

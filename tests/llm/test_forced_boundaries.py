@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from marketlake.llm.forced_boundaries import FragmentEncoder, decode_texts, encode_texts
+from marketlake.llm.forced_boundaries import FragmentEncoder, decode_texts, encode_texts, token_bytes
 from marketlake.llm.queries import tokenizer
 
 # Made up: parts that meet in ways where cutting is hard.
@@ -28,7 +28,8 @@ def test_ids_equal_the_library(definition):
     ids, bounds = encoder.encode(pa.array(texts))
     found = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
     assert found == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
-    assert [encoder.decode(own).decode() for own in found] == texts
+    tokens, _ = token_bytes(definition)
+    assert [b"".join(tokens[i] for i in own).decode() for own in found] == texts
 
 
 def test_a_special_token_does_not_reach_across_texts(definition):
