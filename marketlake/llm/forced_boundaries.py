@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from marketlake.llm.words import slices, text_bytes
 
 # Remembered fragments; about 250 bytes each.
-MOST_FRAGMENTS = 600_000
+MOST_FRAGMENTS = 250_000
 _JOINED = 2000
+# Texts decoded at a time.
+_DECODED = 500
 # Endings that the pre-tokenizer keeps apart from the word before them.
 _CONTRACTIONS = [b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d"]
 # First bytes of characters that may be white space beyond ASCII, by how many more bytes follow them.
@@ -174,7 +176,7 @@ def decode_texts(encoded: DataFrame, tokenizer: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Only the table of tokens is needed here, not the tokenizer with its memory.
         token = token_bytes(tokenizer)[0].__getitem__
-        for batch in batches:
+        for batch in (batch.slice(start, _DECODED) for batch in batches for start in range(0, batch.num_rows, _DECODED)):
             found = (ids.values.to_pylist() if ids.is_valid else [] for ids in batch["ids"])
             texts = [b"".join(map(token, ids)).decode(errors="replace") for ids in found]
             yield pa.record_batch([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
