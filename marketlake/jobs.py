@@ -365,7 +365,7 @@ def refetch_queue(spark: SparkSession, root: str) -> DataFrame:
 def payload_schema_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every field the provider has sent, with its type and when it was seen."""
     prices, overview = _raw(spark, root)
-    return reports.payload_schema_inventory(audits.tagged(overview, prices))
+    return reports.payload_schema_inventory(audits.both_tables(overview, prices))
 
 
 def profile_field_coverage(spark: SparkSession, root: str) -> DataFrame:

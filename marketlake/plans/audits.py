@@ -37,7 +37,7 @@ from marketlake.plans.models import BAR, BAR_FIELDS, CAP_KEY, SERIES_KEY, TRACKE
 PROFILE_KEYS = ["ticker", *TRACKED, "dbt_valid_from"]
 
 
-def tagged(overview: DataFrame, prices: DataFrame) -> DataFrame:
+def both_tables(overview: DataFrame, prices: DataFrame) -> DataFrame:
     """Both raw tables in one frame with a ``table_name`` column."""
     return overview.withColumn("table_name", F.lit("overview")).unionByName(
         prices.withColumn("table_name", F.lit("time_series_daily"))
@@ -71,7 +71,7 @@ def _no_data_kind(table_name: Column, raw_json: Column) -> Column:
 
 def stamp_parse_audit(overview: DataFrame, prices: DataFrame) -> DataFrame:
     """How every distinct ingestion stamp of both raw tables reads."""
-    counted = tagged(overview, prices).groupBy("table_name", "ingested_at").agg(
+    counted = both_tables(overview, prices).groupBy("table_name", "ingested_at").agg(
         F.count(F.lit(1)).alias("rows")
     )
     return counted.select(
@@ -85,7 +85,7 @@ def stamp_parse_audit(overview: DataFrame, prices: DataFrame) -> DataFrame:
 
 def notice_audit(overview: DataFrame, prices: DataFrame) -> DataFrame:
     """Raw pulls that carry no data, per table, symbol and kind."""
-    tagged = tagged(overview, prices)
+    tagged = both_tables(overview, prices)
     t, j = F.col("table_name"), F.col("raw_json")
     lacking = tagged.where(_lacks_data(t, j)).select(
         "table_name", "symbol", _no_data_kind(t, j).alias("kind"), pull_time("ingested_at").alias("_at")
@@ -97,7 +97,7 @@ def notice_audit(overview: DataFrame, prices: DataFrame) -> DataFrame:
 
 def load_day_summary(overview: DataFrame, prices: DataFrame) -> DataFrame:
     """Rows, symbols and rows without data per raw table and UTC load day."""
-    tagged = tagged(overview, prices)
+    tagged = both_tables(overview, prices)
     days = tagged.select(
         "table_name",
         F.to_date(pull_time("ingested_at")).alias("load_date"),
@@ -118,7 +118,7 @@ def approx_symbols_per_load_day(overview: DataFrame, prices: DataFrame, rsd: flo
     ``rsd``: one small fixed-size buffer per group instead of the set of
     symbols.
     """
-    days = tagged(overview, prices).select(
+    days = both_tables(overview, prices).select(
         "table_name", F.to_date(pull_time("ingested_at")).alias("load_date"), "symbol"
     )
     return days.groupBy("table_name", "load_date").agg(
@@ -134,7 +134,7 @@ def approx_heavy_symbols(overview: DataFrame, prices: DataFrame, threshold: floa
     per symbol and task whatever the skew. The table totals (one row per
     table) are joined back by broadcast.
     """
-    counts = tagged(overview, prices).groupBy("table_name", "symbol").agg(F.count(F.lit(1)).alias("_n"))
+    counts = both_tables(overview, prices).groupBy("table_name", "symbol").agg(F.count(F.lit(1)).alias("_n"))
     totals = counts.groupBy("table_name").agg(F.sum("_n").alias("_total"))
     shares = counts.join(F.broadcast(totals), "table_name").select(
         "table_name", "symbol", (F.col("_n") / F.col("_total")).alias("share_approx")
@@ -144,7 +144,7 @@ def approx_heavy_symbols(overview: DataFrame, prices: DataFrame, threshold: floa
 
 def bronze_duplicate_audit(overview: DataFrame, prices: DataFrame) -> DataFrame:
     """Exact duplicate raw rows per table and symbol."""
-    distinct_rows = tagged(overview, prices).groupBy(
+    distinct_rows = both_tables(overview, prices).groupBy(
         "table_name", "symbol", "ingested_at", "source", "function", "raw_json"
     ).agg(F.count(F.lit(1)).alias("_n"))
     per_symbol = distinct_rows.groupBy("table_name", "symbol").agg(
@@ -157,14 +157,14 @@ def bronze_duplicate_audit(overview: DataFrame, prices: DataFrame) -> DataFrame:
 
 def bronze_compacted(overview: DataFrame, prices: DataFrame) -> DataFrame:
     """Both raw tables without exact duplicate rows, tagged by table."""
-    return tagged(overview, prices).select(
+    return both_tables(overview, prices).select(
         "table_name", "ingested_at", "source", "function", "symbol", "raw_json"
     ).distinct()
 
 
 def latest_pull_per_symbol(overview: DataFrame, prices: DataFrame) -> DataFrame:
     """The newest raw row per table and symbol, whatever it holds."""
-    rows = tagged(overview, prices).select(
+    rows = both_tables(overview, prices).select(
         "table_name", "symbol", "ingested_at", pull_time("ingested_at").alias("pulled_at"), "raw_json"
     )
     latest = latest_per_key(rows, ["table_name", "symbol"], "pulled_at", tiebreak=["ingested_at", "raw_json"])
@@ -173,7 +173,7 @@ def latest_pull_per_symbol(overview: DataFrame, prices: DataFrame) -> DataFrame:
 
 def payload_parse_failures(overview: DataFrame, prices: DataFrame) -> DataFrame:
     """Raw rows whose payload is not one valid JSON value."""
-    tagged = tagged(overview, prices)
+    tagged = both_tables(overview, prices)
     return tagged.where(~is_json("raw_json")).select(
         "table_name", "symbol", "ingested_at", F.length("raw_json").cast("int").alias("text_length")
     )
@@ -259,13 +259,13 @@ def pull_summary(prices: DataFrame) -> DataFrame:
 
 def freshness_by_symbol(overview: DataFrame, prices: DataFrame, as_of) -> DataFrame:
     """Freshness grade per raw table and symbol."""
-    graded = checks.freshness(tagged(overview, prices), as_of, group_by=["table_name", "symbol"])
+    graded = checks.freshness(both_tables(overview, prices), as_of, group_by=["table_name", "symbol"])
     return graded.select("table_name", "symbol", "loaded_at", "age_seconds", "status")
 
 
 def source_freshness(overview: DataFrame, prices: DataFrame, as_of) -> DataFrame:
     """Freshness grade per raw table."""
-    graded = checks.freshness(tagged(overview, prices), as_of, group_by=["table_name"])
+    graded = checks.freshness(both_tables(overview, prices), as_of, group_by=["table_name"])
     return graded.select("table_name", "loaded_at", "age_seconds", "status")
 
 

@@ -57,7 +57,7 @@ def test_schema_inventory_names_every_field_and_type(spark):
     series = '{"Meta Data": {"Size": 1.5}, "Time Series (Daily)": {"2024-01-02": {"o": "1", "v": 2}, "2024-01-03": {"o": "3"}, "x": 7}}'
     prices = [("20240103T000000Z", "t", "F", "A", series), ("bad", "t", "F", "A", '{"Meta Data": [true]}'), ("bad", "t", "F", "A", "[1]")]
     twice = '{"a": null, "b": true, "o": {"k": 1, "k": 2}, "s": "{"}'
-    found = reports.payload_schema_inventory(audits.tagged(bronze(spark, [("20240102T000000Z", "t", "F", "A", twice)]), bronze(spark, prices)))
+    found = reports.payload_schema_inventory(audits.both_tables(bronze(spark, [("20240102T000000Z", "t", "F", "A", twice)]), bronze(spark, prices)))
     second, third = T(2024, 1, 2), T(2024, 1, 3)
     daily = "time_series_daily"
     assert {tuple(row) for row in found.collect() if row.field not in ("a", "b")} == {
