@@ -68,10 +68,11 @@ def without_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat both text and id, one stays.
     """
-    columns = docs.columns
-    text = F.coalesce("text", F.lit(""))
-    marked = _may_repeat(docs, text)
-    rest = marked.where("may_repeat").withColumn("text_key", F.sha2(text, 256))
-    groups = rest.groupBy("text_key").agg(F.max("doc_id").alias("keep_id"))
-    stays = rest.join(groups, "text_key").where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    return marked.where("NOT may_repeat").select(*columns).unionByName(stays.dropDuplicates(["text_key"]).select(*columns))
+    # Each row travels as one value, so its columns may have any name.
+    rows = docs.select(F.struct("*").alias("row"))
+    text = F.coalesce("row.text", F.lit(""))
+    marked = _may_repeat(rows, text)
+    rest = marked.where("may_repeat").select("row", F.sha2(text, 256).alias("text_key"))
+    # As a struct, a missing id is smaller than any other instead of being passed over.
+    stays = rest.groupBy("text_key").agg(F.max_by("row", F.struct("row.doc_id")).alias("row"))
+    return marked.where("NOT may_repeat").select("row.*").union(stays.select("row.*"))

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.tables import stored
+from marketlake.llm.tables import stored, without
 from marketlake.llm.words import join_hashes, mix, slices, split_words
 
 BUCKETS = 1 << 14
@@ -111,6 +111,5 @@ def kth_largest(table: DataFrame, column: str, k: int) -> float:
 
 
 def only_chosen(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``resample`` keeps."""
-    rejected = resample(docs, labels).where("NOT kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that ``resample`` keeps, and those without an id."""
+    return without(docs, resample(docs, labels).where("NOT kept"))

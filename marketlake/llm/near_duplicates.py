@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.tables import stored
+from marketlake.llm.tables import stored, without
 from marketlake.llm.words import mix, shingles, slices, split_words
 
 # Two texts of similarity 0.8 share the first PREFIX values of a given order
@@ -99,8 +99,7 @@ def near_duplicates(
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` of which no near duplicate has a smaller ``doc_id``."""
-    dropped = near_duplicates(docs, width, percent).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, near_duplicates(docs, width, percent).where("NOT kept"))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.tables import stored
+from marketlake.llm.tables import stored, without
 from marketlake.llm.words import NOT_ALPHANUMERIC, Words, slices, split_words
 
 # Empty positions between documents, so that no phrase or near match spans two.
@@ -236,6 +236,19 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, width: int = 10) -> Dat
 
 
 def without_benchmark_text(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
-    """The rows of ``docs`` in which no run of ``width`` words of an item occurs."""
-    found = benchmark_overlap(docs, items, width).where("contaminated").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` in which no run of ``width`` words of an item occurs.
+
+    Rows without an id are told apart by a 64-bit hash of their text.
+    """
+
+    def found(rows: DataFrame) -> DataFrame:
+        return benchmark_overlap(rows, items, width).where("contaminated")
+
+    nameless = docs.where("doc_id IS NULL")
+    if nameless.isEmpty():
+        return without(docs, found(docs))
+    text_hash = F.xxhash64("text")
+    hashes = found(nameless.select(text_hash.alias("doc_id"), "text")).select(F.col("doc_id").alias("found")).distinct()
+    clean = nameless.join(hashes, text_hash == hashes["found"], "left_anti")
+    named = docs.where("doc_id IS NOT NULL")
+    return without(named, found(named)).unionByName(clean)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.session import new_workspace
 
@@ -12,6 +13,13 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not among ``ids`` (doc_id); rows without an id stay."""
+    ids = ids.select(F.col("doc_id").alias("gone")).where("gone IS NOT NULL").distinct()
+    # An anti join returns the columns of docs alone, as they are, whatever their names.
+    return docs.join(ids, docs["doc_id"] == ids["gone"], "left_anti")
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table into the cluster's shared folder and read it back.
 

@@ -86,6 +86,28 @@ def test_exact_duplicates(docs, texts, empty, odd):
     assert without_exact_duplicates(odd).count() == 2
 
 
+def test_filters_keep_columns_of_any_name(spark):
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    long, other = " ".join(VOCABULARY[:30]), " ".join(VOCABULARY[30:60])
+    # Two rows without an id: a clean one, and one that holds the benchmark item.
+    rows = [(1, long), (2, long), (3, long + " x"), (None, other), (None, " ".join(VOCABULARY[60:90]))]
+    names = ["keep_id", "text_key", "may_repeat", "bloom_word_0", "row", "a.b", "gone", "found"]
+    schema = "doc_id long, text string, " + ", ".join(f"`{name}` string" for name in names)
+    table = spark.createDataFrame([(i, text, *[f"{name} {n}" for name in names]) for n, (i, text) in enumerate(rows)], schema)
+    items = spark.createDataFrame([(7, other)], "item_id long, text string")
+    everything = {tuple(row) for row in table.collect()}
+    for found, left in (
+        (without_exact_duplicates(table), [2, 3, None, None]),
+        (without_near_duplicates(table), [1, None, None]),
+        (without_benchmark_text(table, items), [1, 2, 3, None]),
+        (only_chosen(table, labels.limit(0)), [1, 2, 3, None, None]),
+    ):
+        assert found.columns == table.columns
+        kept = [tuple(row) for row in found.collect()]
+        assert set(kept) <= everything
+        assert Counter(row[0] for row in kept) == Counter(left)
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_near_duplicates(docs, texts, width):
     sets = {}
