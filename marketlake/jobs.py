@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.quality import run_checks
-from marketlake.plans import audits, build, checks, maintenance, models, reports
+from marketlake.plans import audits, build, changes, checks, maintenance, models, reports
 from marketlake.session import new_workspace, prepare
 from marketlake.sources import landing, raw
 from marketlake.sources.bronze import RawStore, load_landing
+from marketlake.sources.tables import VersionedTable
 
 # Default "as of" instant of freshness reports: two days after the last pull.
 FRESHNESS_AS_OF = "2025-01-02 00:00:00"
@@ -394,6 +395,55 @@ def sector_index(spark: SparkSession, root: str) -> DataFrame:
     return reports.sector_index(models.daily_prices(prices), models.profile_observations(overview))
 
 
+def fetch_schedule(spark: SparkSession, root: str, start: str = FRESHNESS_AS_OF, per_day: int = 25, pause: int = 13) -> DataFrame:
+    """The next API requests for all symbols within the daily quota, the oldest data first."""
+    prices, overview = _raw(spark, root)
+    return reports.fetch_schedule(audits.both_tables(overview, prices), start, per_day, pause)
+
+
+def symbol_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility, market dependence and deepest fall of each symbol."""
+    return reports.symbol_risk(daily_prices(spark, root))
+
+
+def portfolio_backtest(spark: SparkSession, root: str, size: int = 50) -> DataFrame:
+    """Monthly value of a portfolio of the largest companies, chosen by what was known at the time."""
+    prices, overview = _raw(spark, root)
+    return reports.portfolio_backtest(models.daily_prices(prices), models.profile_observations(overview), size)
+
+
+# ------------------------------------------------------------ copies and repair
+
+
+def publish_fact_changes(
+    spark: SparkSession, root: str, earlier: str = SNAPSHOT_AT, later: str = "2024-09-30 23:59:59", location: str | None = None
+) -> DataFrame:
+    """Write what changed in the facts between two builds, and bring a copy of the earlier one up to date.
+
+    The copy is kept in ``price_facts`` and the changes in ``fact_changes``, both under ``location``.
+    """
+    location = location or new_workspace(spark, "fact-changes")
+    copy, published = (VersionedTable(spark, f"{location}/{name}") for name in ("price_facts", "fact_changes"))
+    copy.create(price_facts_as_built_at(spark, root, earlier))
+    published.create(changes.fact_changes(copy.read(), price_facts_as_built_at(spark, root, later)))
+    changes.apply_changes(copy, published.read())
+    return published.read()
+
+
+def restore_landing_area(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Write a lost landing area anew from the raw tables; return the raw rows that a load makes from it.
+
+    The area is ``landing`` under ``location``. Raw rows whose payload is not
+    valid JSON can't be restored and are listed in ``unrestored`` there.
+    """
+    prices, overview = _raw(spark, root)
+    location = location or new_workspace(spark, "restore")
+    maintenance.restore_landing(audits.both_tables(overview, prices), f"{location}/landing", f"{location}/unrestored")
+    store = RawStore(spark, f"{location}/raw")
+    load_landing(spark, landing.read_landing(spark, f"{location}/landing"), store, "overwrite")
+    return audits.both_tables(*(store.read(name) for name in landing.DATASETS)).select("table_name", *raw.BRONZE_COLUMNS)
+
+
 # --------------------------------------------------------- building blocks
 #
 # The steps inside the models, each shown over the raw tables, to inspect or

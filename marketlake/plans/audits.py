@@ -44,7 +44,7 @@ def both_tables(overview: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def _lacks_data(table_name: Column, raw_json: Column) -> Column:
+def lacks_data(table_name: Column, raw_json: Column) -> Column:
     """True for raw rows that carry no data (see ``notice_audit``)."""
     keys = object_keys(raw_json)
     no_symbol = read_fields(raw_json, "Symbol")["Symbol"].isNull()
@@ -87,7 +87,7 @@ def notice_audit(overview: DataFrame, prices: DataFrame) -> DataFrame:
     """Raw pulls that carry no data, per table, symbol and kind."""
     tagged = both_tables(overview, prices)
     t, j = F.col("table_name"), F.col("raw_json")
-    lacking = tagged.where(_lacks_data(t, j)).select(
+    lacking = tagged.where(lacks_data(t, j)).select(
         "table_name", "symbol", _no_data_kind(t, j).alias("kind"), pull_time("ingested_at").alias("_at")
     )
     return lacking.groupBy("table_name", "symbol", "kind").agg(
@@ -102,7 +102,7 @@ def load_day_summary(overview: DataFrame, prices: DataFrame) -> DataFrame:
         "table_name",
         F.to_date(pull_time("ingested_at")).alias("load_date"),
         "symbol",
-        _lacks_data(F.col("table_name"), F.col("raw_json")).alias("_empty"),
+        lacks_data(F.col("table_name"), F.col("raw_json")).alias("_empty"),
     )
     return days.groupBy("table_name", "load_date").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -1,4 +1,4 @@
-"""Upkeep of the raw tables: archiving, taking back a source, and setting broken rows aside.
+"""Upkeep of the raw data: archiving, taking back a source, restoring landing files, setting broken rows aside.
 
 None of these edits rows. Rows are archived, removed or quarantined whole, and
 the models are then built by their usual rules from what is left.
@@ -24,6 +24,7 @@ from marketlake.plans import build, checks
 from marketlake.plans.models import BAR_FIELDS, CAP_KEY, SERIES_KEY, VOLUME_FIELD, series_bars
 from marketlake.plans.refresh import Warehouse, stored_step
 from marketlake.sources.bronze import RawStore
+from marketlake.sources.landing import landing_files_of, read_landing, write_landing
 from marketlake.sources.tables import materialize, publish
 
 PRICES, OVERVIEW = "time_series_daily", "overview"
@@ -113,6 +114,23 @@ def retract_source(warehouse: Warehouse, source: str, run_id: str) -> DataFrame:
     return changes
 
 
+# ------------------------------------------------------- a lost landing area
+
+
+def restore_landing(tagged: DataFrame, landing_root: str, unrestored: str) -> int:
+    """Write one landing file per distinct raw row of ``tagged`` into an empty landing area.
+
+    ``tagged`` holds raw rows with their ``table_name``. Those whose payload is
+    not valid JSON have no landing file that could be loaded; they are written
+    as a table to ``unrestored``. Returns the number of files.
+    """
+    if not read_landing(tagged.sparkSession, landing_root).isEmpty():
+        raise FileExistsError(f"the landing area {landing_root} is not empty")
+    valid = F.coalesce(is_json("raw_json"), F.lit(False))
+    tagged.where(~valid).distinct().write.parquet(unrestored)
+    return write_landing(landing_files_of(tagged.where(valid)), landing_root).count()
+
+
 # ------------------------------------------------------------------ quarantine
 
 

@@ -1,9 +1,11 @@
 """Reports for the people who fetch the data and for those who study it.
 
-What to fetch again (``refetch_queue``, ``price_gaps``), what the provider
-changed (``payload_schema_inventory``, ``profile_field_coverage``,
-``restated_bar_history``, ``symbol_lifecycle``), and prices summed up over
-periods and sectors (``period_bars``, ``sector_index``).
+What to fetch next and again (``fetch_schedule``, ``refetch_queue``,
+``price_gaps``), what the provider changed (``payload_schema_inventory``,
+``profile_field_coverage``, ``restated_bar_history``, ``symbol_lifecycle``),
+prices summed up over periods and sectors (``period_bars``, ``sector_index``),
+and what holding companies would have meant (``symbol_risk``,
+``portfolio_backtest``).
 
 Calendars are tables with one row for each trading day of the whole market, so
 they stay small however many rows the prices have, and are broadcast.
@@ -17,8 +19,10 @@ from pyspark.sql import functions as F
 from marketlake.functions import is_date_text, is_json, object_entries, pull_time, read_fields
 from marketlake.functions.payloads import STRICT
 from marketlake.operators import latest_as_of, latest_per_key
+from marketlake.plans.audits import lacks_data
 from marketlake.plans.models import BAR, PROFILE_KEYS, SERIES_KEY
-from marketlake.sources.landing import triage_responses
+from marketlake.sources.landing import DATASETS, triage_responses
+from marketlake.sources.raw import row_digest
 from marketlake.sources.tables import materialize
 
 # The provider cuts a normal series to this many trading days.
@@ -77,6 +81,38 @@ def refetch_queue(responses: DataFrame) -> DataFrame:
     )
 
 
+def numbered(rows: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Number all rows from 1 in a given order, without bringing them into one task."""
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(ranges, "ranges")
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    # There are no more ranges than shuffle partitions.
+    placed = ranges.withColumn("_place", place).join(F.broadcast(sizes.select("_range", earlier.alias("_earlier"))), "_range")
+    return placed.withColumn(name, F.col("_earlier") + F.col("_place")).drop("_range", "_place", "_earlier")
+
+
+def fetch_schedule(tagged: DataFrame, start: str, per_day: int = 25, pause: int = 13) -> DataFrame:
+    """When to request each symbol's prices and profile next, those with the oldest data first.
+
+    ``tagged`` holds the rows of the raw tables with their ``table_name``. The
+    provider takes ``per_day`` requests a day, ``pause`` seconds apart.
+    """
+    at = F.when(~lacks_data(F.col("table_name"), F.col("raw_json")), pull_time("ingested_at"))
+    newest = [
+        F.struct(F.lit(function).alias("function"), F.max(F.when(F.col("table_name") == name, at)).alias("last_data_at"))
+        for name, function in DATASETS.items()
+    ]
+    requests = tagged.groupBy("symbol").agg(F.array(*newest).alias("newest")).select("symbol", F.inline("newest"))
+    # Prices come before profiles.
+    order = [F.col("last_data_at").asc_nulls_first(), F.col("symbol").asc(), F.col("function").desc()]
+    earlier = F.col("request_no") - 1
+    day, place = F.floor(earlier / per_day).cast("int"), earlier % per_day
+    planned = F.lit(start).cast("timestamp") + F.make_dt_interval(day, F.lit(0), F.lit(0), place * pause)
+    return numbered(requests, order, "request_no").select("function", "symbol", "last_data_at", "request_no", planned.alias("planned_at"))
+
+
 # ------------------------------------------------------ what the provider changed
 
 
@@ -152,9 +188,8 @@ def profile_field_coverage(overview: DataFrame) -> DataFrame:
         return F.when(~F.map_contains_key(m, F.lit(key)), 1).when(m[key].isNull(), 2).when(m[key] == "None", 3).otherwise(0)
 
     # A repeated row is known by its digest, so payloads are not shuffled.
-    columns = [F.coalesce(F.length(c), F.lit(-1)).cast("string") for c in overview.columns] + [F.coalesce(c, F.lit("")) for c in overview.columns]
     pulls = overview.select(
-        F.sha2(F.concat_ws(" ", *columns), 256).alias("row"),
+        row_digest().alias("row"),
         F.to_date(pull_time("ingested_at")).alias("load_date"),
         F.explode(valid).alias("m"),
     )
@@ -232,23 +267,80 @@ def period_bars(daily: DataFrame) -> DataFrame:
     )
 
 
-def sector_index(daily: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Mean daily growth of each sector's closing prices, weighted by market cap.
-
-    Sector and weight are those of the newest profile pull before the day began.
-    """
+def daily_growth(daily: DataFrame) -> DataFrame:
+    """Closing prices above 0 and how they grew since the trading day before; NULL without a price then."""
     closes = materialize(daily.where("close_price > 0").select("symbol", "price_date", "close_price"), "closes")
     numbered = closes.join(F.broadcast(materialize(trading_days(closes), "trading-days")), F.col("price_date") == F.col("day"))
     order = Window.partitionBy("symbol").orderBy("day_no")
     before = F.when(F.lag("day_no").over(order) == F.col("day_no") - 1, F.lag("close_price").over(order))
+    close = F.col("close_price").cast("double")
+    return numbered.select("symbol", "price_date", close.alias("close"), (close / before.cast("double")).alias("growth"))
+
+
+def known_before(dated: DataFrame, profiles: DataFrame, date: str) -> DataFrame:
+    """Add ``sector`` and ``market_cap`` of each symbol's newest profile pull before a date began."""
     # The last instant before the day, since the lookup takes pulls at or before its time.
-    eve = F.col("price_date").cast("timestamp") - F.expr("INTERVAL '0.000001' SECOND")
-    bars = numbered.select("symbol", "price_date", (F.col("close_price").cast("double") / before.cast("double")).alias("growth"), eve.alias("eve"))
-    bars = materialize(bars.where(F.col("growth").isNotNull()), "growth")
+    eve = F.col(date).cast("timestamp") - F.expr("INTERVAL '0.000001' SECOND")
+    dated = materialize(dated.withColumn("eve", eve), "dated")
     known = latest_per_key(profiles.where("pulled_at IS NOT NULL"), ["ticker", "pulled_at"], "market_cap", ["sector"])
-    weighed = latest_as_of(bars, known.select("ticker", "sector", "market_cap", "pulled_at"), "symbol", "ticker", "eve", "pulled_at")
+    return latest_as_of(dated, known.select("ticker", "sector", "market_cap", "pulled_at"), "symbol", "ticker", "eve", "pulled_at")
+
+
+def sector_index(daily: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Mean daily growth of each sector's closing prices, weighted by market cap.
+
+    Sector and weight are those of the newest profile pull before the day began.
+    """
+    weighed = known_before(daily_growth(daily).drop("close").where("growth IS NOT NULL"), profiles, "price_date")
     weighed = weighed.where(F.col("sector").isNotNull() & (F.col("market_cap") > 0))
     weight = F.col("market_cap").cast("double")
     return weighed.groupBy("sector", "price_date").agg(
         F.count(F.lit(1)).alias("symbols"), (F.sum(F.col("growth") * weight) / F.sum(weight)).alias("growth")
     )
+
+
+# ------------------------------------------------------------ risk and strategy
+
+
+def symbol_risk(daily: DataFrame) -> DataFrame:
+    """How much each symbol's price swings, how strongly it follows the market, and its deepest fall.
+
+    ``volatility`` is the standard deviation of the daily growth, ``beta`` its
+    slope against the mean growth of all symbols on the same days, and
+    ``max_drop`` the greatest share lost from any earlier closing price.
+    """
+    bars = materialize(daily_growth(daily), "growth")
+    market = bars.where("growth IS NOT NULL").groupBy("price_date").agg(F.avg("growth").alias("market"))
+    # A symbol has at most one row a day, so its window is as long as the calendar at most.
+    peak = F.max("close").over(Window.partitionBy("symbol").orderBy("price_date"))
+    falls = bars.withColumn("fall", 1 - F.col("close") / peak)
+    # Days without growth of the symbol's own don't count for the market's either.
+    own_days = F.when(F.col("growth").isNotNull(), F.col("market"))
+    return falls.join(F.broadcast(market), "price_date", "left").groupBy("symbol").agg(
+        F.count("growth").alias("growth_days"),
+        F.stddev_samp("growth").alias("volatility"),
+        F.try_divide(F.covar_samp("growth", own_days), F.var_samp(own_days)).alias("beta"),
+        F.max("fall").alias("max_drop"),
+    )
+
+
+def portfolio_backtest(daily: DataFrame, profiles: DataFrame, size: int = 50) -> DataFrame:
+    """Value of a portfolio that holds the ``size`` largest companies, chosen anew each month.
+
+    Companies are chosen by what was known before the month began: that they
+    traded in the month before, and the market cap of their newest profile.
+    """
+    month = F.to_date(F.trunc("price_date", "month"))
+    last = F.max_by("close_price", "price_date").cast("double")
+    closes = materialize(daily.where("close_price > 0").groupBy("symbol", month.alias("month")).agg(last.alias("close")), "month-ends")
+    candidates = closes.select("symbol", F.add_months("month", 1).alias("month"), F.col("close").alias("before"))
+    candidates = candidates.join(F.broadcast(closes.select("month").distinct()), "month", "left_semi")
+    largest = Window.partitionBy("month").orderBy(F.desc("market_cap"), "symbol")
+    sized = known_before(candidates, profiles, "month").where("market_cap > 0")
+    held = sized.withColumn("rank", F.row_number().over(largest)).where(F.col("rank") <= size)
+    growth = F.coalesce(F.col("close") / F.col("before"), F.lit(1.0))
+    months = held.join(closes, ["symbol", "month"], "left").groupBy("month").agg(
+        F.count(F.lit(1)).alias("holdings"), F.avg(growth).alias("growth")
+    )
+    # One row a month is left, so a single ordered window is enough.
+    return months.withColumn("value", F.product("growth").over(Window.orderBy("month")))

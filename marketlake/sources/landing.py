@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions import format_compact, has_key, is_json, object_keys, read_fields
+from marketlake.sources.raw import BRONZE_COLUMNS, row_digest
 
 # Datasets the loader knows: folder name -> API function.
 DATASETS = {"overview": "OVERVIEW", "time_series_daily": "TIME_SERIES_DAILY"}
@@ -51,7 +52,8 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
 
     A missing folder reads as an empty area. Spark does not list files whose
     names start with ``_`` or ``.``; ``write_landing`` stores such names in
-    another form, which is turned back here.
+    another form, which is turned back here, and those of other writers are
+    read on their own if they can be loaded.
     """
     try:
         files = (
@@ -64,6 +66,9 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], LANDING_SCHEMA)
         raise
+    hidden = _hidden_files(spark, root)
+    if hidden:
+        files = files.unionByName(_read_files(spark, hidden))
     base = re.escape(_local(root))
     return files.select(
         landed_name(F.regexp_extract("path", f"{base}/(.*)$", 1)).alias("path"),
@@ -71,6 +76,37 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _hidden_files(spark: SparkSession, root: str) -> list[str]:
+    """Files in the dataset folders that Spark's readers pass over because of their names."""
+    context = spark.sparkContext
+    pattern = context._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{{{','.join(DATASETS)}}}/[_.]*.json")
+    found = pattern.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [status.getPath().toString() for status in found or [] if status.isFile()]
+
+
+def _read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read files by their full names in tasks, as ``(path, content)``."""
+
+    def read(batches):
+        import re as _re
+
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+
+        for batch in batches:
+            contents = []
+            for path in batch["path"].to_pylist():
+                if path.startswith("file:"):
+                    fs, name = pafs.LocalFileSystem(), path.removeprefix("file:")
+                else:
+                    fs, name = pafs.FileSystem.from_uri(_re.sub("^s3[an]:", "s3:", path))
+                with fs.open_input_file(name) as file:
+                    contents.append(file.read())
+            yield pa.record_batch([batch["path"], pa.array(contents, pa.binary())], ["path", "content"])
+
+    return spark.createDataFrame([(path,) for path in paths], "path string").mapInArrow(read, "path string, content binary")
+
+
 def classify_paths(landing: DataFrame) -> DataFrame:
     """Add ``folder``, ``reason`` and ``loadable`` to each landing file."""
     path = F.col("path")
@@ -208,15 +244,34 @@ def landing_files_from(triaged: DataFrame, source: str = "market_api") -> DataFr
     newest = accepted.groupBy(F.col("landed_path").alias("path")).agg(
         F.max_by(F.struct("fetched_at", "function", "symbol", "body"), F.struct("fetched_at", "request_id")).alias("r")
     )
-    envelope = F.struct(
-        format_compact(F.col("r.fetched_at")).alias("_ingested_at"),
-        F.lit(source).alias("_source"),
-        F.col("r.function").alias("_function"),
-        F.col("r.symbol").alias("_symbol"),
-    )
+    stamp = format_compact(F.col("r.fetched_at"))
+    return newest.select("path", _envelope(stamp, F.lit(source), F.col("r.function"), F.col("r.symbol"), F.col("r.body")).alias("content"))
+
+
+def _envelope(stamp: F.Column, source: F.Column, function: F.Column, symbol: F.Column, body: F.Column) -> F.Column:
+    """The text of a landing file."""
+    fields = [c.alias(key) for c, key in zip((stamp, source, function, symbol), ENVELOPE_KEYS)]
     # The body goes in as it came, so nothing in it can stop a response from landing.
-    head = F.regexp_replace(F.to_json(envelope, {"pretty": "true"}), r"\s*\}$", ',\n  "data" : ')
-    return newest.select("path", F.concat(head, F.trim("r.body"), F.lit("\n}")).alias("content"))
+    head = F.regexp_replace(
+        F.to_json(F.struct(*fields), {"pretty": "true", "ignoreNullFields": "false"}), r"\s*\}$", ',\n  "data" : '
+    )
+    return F.concat(head, F.trim(body), F.lit("\n}"))
+
+
+def landing_files_of(tagged: DataFrame) -> DataFrame:
+    """One ``(path, content)`` landing file per distinct raw row, from which a load makes that row again.
+
+    ``tagged`` holds raw rows with valid payloads and their ``table_name``.
+    File names end in a digest of the row, so rows that share symbol and stamp
+    get files of their own.
+    """
+
+    def plain(column: str) -> F.Column:
+        return F.left(F.regexp_replace(column, "[^A-Za-z0-9]+", "-"), F.lit(40))
+
+    name = F.concat_ws("_", plain("symbol"), plain("ingested_at"), row_digest())
+    rows = tagged.withColumn("path", F.concat("table_name", F.lit("/"), name, F.lit(".json"))).dropDuplicates(["path"])
+    return rows.select("path", _envelope(*[F.col(c) for c in BRONZE_COLUMNS]).alias("content"))
 
 
 def write_landing(files: DataFrame, root: str) -> DataFrame:

@@ -7,7 +7,8 @@ nothing is inferred and columns that are not used are not read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.session import prepare
 
@@ -31,6 +32,12 @@ SCHEMAS = {
 DATASETS = {"overview": "bronze_overview", "time_series_daily": "bronze_time_series_daily"}
 
 
+def row_digest() -> Column:
+    """A digest that rows share only if all raw columns are the same, so that payloads need not be compared."""
+    lengths = [F.coalesce(F.length(c), F.lit(-1)).cast("string") for c in BRONZE_COLUMNS]
+    return F.sha2(F.concat_ws(" ", *lengths, *[F.coalesce(c, F.lit("")) for c in BRONZE_COLUMNS]), 256)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
     prepare(spark)
