@@ -18,7 +18,7 @@ from marketlake.session import prepare
 from marketlake.sources import landing
 from marketlake.sources.bronze import RawStore, load_landing
 from marketlake.sources.raw import BRONZE_SCHEMA, RESPONSES_SCHEMA
-from marketlake.sources.tables import VersionedTable
+from marketlake.sources.tables import VersionedTable, small_table
 
 log = logging.getLogger(__name__)
 
@@ -215,7 +215,7 @@ def monitor_batch(spark: SparkSession, store: ModelStore, location: str, batch_i
             log.error("batch %s: %s %s(%s) failed %s rows", batch_id, r["model"], r["check"], r["columns"], r["failures"])
         elif r["status"] == "warn":
             log.warning("batch %s: %s %s(%s) warns on %s rows", batch_id, r["model"], r["check"], r["columns"], r["failures"])
-    report = spark.createDataFrame(rows, REPORT_SCHEMA).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    report = small_table(spark, rows, REPORT_SCHEMA).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     report.write.mode("overwrite").parquet(f"{location.rstrip('/')}/batch={batch_id}")
 
 

@@ -10,6 +10,7 @@ import pytest
 
 from marketlake.sources import landing
 from marketlake.sources.bronze import RawStore, load_landing
+from marketlake.sources.tables import small_table
 from tests.conftest import JOB_FAILURES
 
 RESP = "request_id bigint, function string, symbol string, fetched_at timestamp, http_status int, body string"
@@ -139,3 +140,34 @@ def test_replace_and_append(spark, workdir):
     empty = spark.createDataFrame([("overview/x.txt", "")], "path string, content string")
     load_landing(spark, empty, store, "overwrite")
     assert store.read("overview").count() == 2
+
+
+def test_a_load_reads_each_landing_file_once(spark, workdir):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Invented landing files, some for each raw table.
+    body = {"_ingested_at": "20240102T210000Z", "_source": "test", "_function": "F", "_symbol": "AAA", "data": {}}
+    names = [f"{folder}/AAA_{n}.json" for folder in ("overview", "time_series_daily") for n in range(3)]
+    files = spark.createDataFrame([(name, json.dumps(body)) for name in names], landing.LANDING_SCHEMA)
+    store = RawStore(spark, workdir + "/raw", "read_once")
+    loaded = load_landing(spark, files.mapInArrow(seen, landing.LANDING_SCHEMA), store, "append")
+    assert sorted(map(tuple, loaded.collect())) == [("overview", 3), ("time_series_daily", 3)]
+    assert read.value == len(names)
+
+
+def test_a_small_table_needs_no_job(spark):
+    rows = [(1, "a", None), (None, "b", 2)]
+    spark.sparkContext.setJobGroup("small-table", "reading a small table")
+    try:
+        got = small_table(spark, rows, "n bigint, text string, m int")
+        assert got.dtypes == [("n", "bigint"), ("text", "string"), ("m", "int")]
+        assert list(map(tuple, got.collect())) == rows
+        assert small_table(spark, [], "n bigint").collect() == []
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("small-table")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
