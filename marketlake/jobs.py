@@ -434,13 +434,15 @@ def restore_landing_area(spark: SparkSession, root: str, location: str | None =
     """Write a lost landing area anew from the raw tables; return the raw rows that a load makes from it.
 
     The area is ``landing`` under ``location``. Raw rows whose payload is not
-    valid JSON can't be restored and are listed in ``unrestored`` there.
+    valid JSON can't be restored and are listed in ``unrestored`` there, the
+    files written in ``restored``.
     """
     prices, overview = _raw(spark, root)
     location = location or new_workspace(spark, "restore")
-    maintenance.restore_landing(audits.both_tables(overview, prices), f"{location}/landing", f"{location}/unrestored")
+    area, listed = f"{location}/landing", f"{location}/restored"
+    maintenance.restore_landing(audits.both_tables(overview, prices), area, f"{location}/unrestored", listed)
     store = RawStore(spark, f"{location}/raw")
-    load_landing(spark, landing.read_landing(spark, f"{location}/landing"), store, "overwrite")
+    load_landing(spark, landing.read_landing(spark, area, spark.read.parquet(listed)), store, "overwrite")
     return audits.both_tables(*(store.read(name) for name in landing.DATASETS)).select("table_name", *raw.BRONZE_COLUMNS)
 
 

@@ -117,18 +117,23 @@ def retract_source(warehouse: Warehouse, source: str, run_id: str) -> DataFrame:
 # ------------------------------------------------------- a lost landing area
 
 
-def restore_landing(tagged: DataFrame, landing_root: str, unrestored: str) -> int:
+def restore_landing(tagged: DataFrame, landing_root: str, unrestored: str, restored: str | None = None) -> int:
     """Write one landing file per distinct raw row of ``tagged`` into an empty landing area.
 
     ``tagged`` holds raw rows with their ``table_name``. Those whose payload is
     not valid JSON have no landing file that could be loaded; they are written
-    as a table to ``unrestored``. Returns the number of files.
+    as a table to ``unrestored``. Returns the number of files; with ``restored``,
+    they are also listed there, as ``write_landing`` returns them.
     """
     if not read_landing(tagged.sparkSession, landing_root).isEmpty():
         raise FileExistsError(f"the landing area {landing_root} is not empty")
     valid = F.coalesce(is_json("raw_json"), F.lit(False))
     tagged.where(~valid).distinct().write.parquet(unrestored)
-    return write_landing(landing_files_of(tagged.where(valid)), landing_root).count()
+    files = write_landing(landing_files_of(tagged.where(valid)), landing_root)
+    if restored is None:
+        return files.count()
+    files.write.parquet(restored)
+    return tagged.sparkSession.read.parquet(restored).count()
 
 
 # ------------------------------------------------------------------ quarantine

@@ -31,6 +31,9 @@ ENVELOPE_KEYS = ["_ingested_at", "_source", "_function", "_symbol", "data"]
 ENVELOPE_SCHEMA = "_ingested_at string, _source string, _function string, _symbol string, data string"
 LANDING_SCHEMA = "path string, content string"
 
+# How much one task reads of files whose sizes are known, and how much of them it passes on at once.
+TASK_BYTES, BATCH_BYTES = 64 << 20, 8 << 20
+
 
 def _local(root: str) -> str:
     """A filesystem path for ``root`` given as a plain path or a file: URI."""
@@ -47,14 +50,22 @@ def landed_name(path) -> F.Column:
     return F.regexp_replace(F.regexp_replace(path, "(^|/)%5F([^/]*)$", "$1_$2"), "(^|/)%2E([^/]*)$", "$1.$2")
 
 
-def read_landing(spark: SparkSession, root: str) -> DataFrame:
+def read_landing(spark: SparkSession, root: str, written: DataFrame | None = None) -> DataFrame:
     """List every file under ``root`` as ``(path, content)``, paths relative.
 
+    With ``written``, a stored result of ``write_landing``, just those files are
+    read and no folder is listed, which one machine would have to do alone.
+
     A missing folder reads as an empty area. Spark does not list files whose
     names start with ``_`` or ``.``; ``write_landing`` stores such names in
     another form, which is turned back here, and those of other writers are
     read on their own if they can be loaded.
     """
+    if written is not None:
+        size = written.agg(F.sum("bytes")).first()[0] or 0
+        tasks = max(spark.sparkContext.defaultParallelism, size // TASK_BYTES)
+        names = written.select(stored_name(F.col("path")).alias("path")).repartition(tasks, "path")
+        return _relative(_read_files(names, _qualified(spark, root)))
     try:
         files = (
             spark.read.format("binaryFile")
@@ -67,25 +78,40 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
             return spark.createDataFrame([], LANDING_SCHEMA)
         raise
     hidden = _hidden_files(spark, root)
-    if hidden:
-        files = files.unionByName(_read_files(spark, hidden))
     base = re.escape(_local(root))
-    return files.select(
-        landed_name(F.regexp_extract("path", f"{base}/(.*)$", 1)).alias("path"),
-        F.decode("content", "UTF-8").alias("content"),
-    )
+    files = files.withColumn("path", F.regexp_extract("path", f"{base}/(.*)$", 1))
+    if hidden:
+        names = spark.createDataFrame([(name,) for name in hidden], "path string")
+        files = files.unionByName(_read_files(names, _qualified(spark, root)))
+    return _relative(files)
+
+
+def _relative(files: DataFrame) -> DataFrame:
+    """Landing files from those stored, whose paths are relative and whose contents are bytes."""
+    return files.select(landed_name(F.col("path")).alias("path"), F.decode("content", "UTF-8").alias("content"))
+
+
+def _qualified(spark: SparkSession, root: str) -> str:
+    """``root`` with its file system, as Arrow names it."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(root.rstrip("/"))
+    target = folder.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+    # Arrow knows Hadoop's S3 schemes by their plain name.
+    return re.sub("^s3[an]:", "s3:", target)
 
 
 def _hidden_files(spark: SparkSession, root: str) -> list[str]:
-    """Files in the dataset folders that Spark's readers pass over because of their names."""
+    """Files in the dataset folders that Spark's readers pass over because of their names, relative to ``root``."""
     context = spark.sparkContext
     pattern = context._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{{{','.join(DATASETS)}}}/[_.]*.json")
     found = pattern.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(pattern)
-    return [status.getPath().toString() for status in found or [] if status.isFile()]
+    paths = [status.getPath() for status in found or [] if status.isFile()]
+    return [f"{path.getParent().getName()}/{path.getName()}" for path in paths]
 
 
-def _read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read files by their full names in tasks, as ``(path, content)``."""
+def _read_files(names: DataFrame, target: str) -> DataFrame:
+    """Read the files ``path`` under the folder ``target`` in tasks, as ``(path, content)``."""
+    limit = BATCH_BYTES
 
     def read(batches):
         import re as _re
@@ -93,18 +119,27 @@ def _read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
         import pyarrow as pa
         import pyarrow.fs as pafs
 
+        if "://" in target and not target.startswith("file:"):
+            fs, base = pafs.FileSystem.from_uri(target)
+        else:
+            fs, base = pafs.LocalFileSystem(), _re.sub(r"^file:(//)?", "", target)
+
+        def rows(paths, contents):
+            return pa.record_batch([pa.array(paths, pa.string()), pa.array(contents, pa.binary())], ["path", "content"])
+
         for batch in batches:
-            contents = []
+            paths, contents, size = [], [], 0
             for path in batch["path"].to_pylist():
-                if path.startswith("file:"):
-                    fs, name = pafs.LocalFileSystem(), path.removeprefix("file:")
-                else:
-                    fs, name = pafs.FileSystem.from_uri(_re.sub("^s3[an]:", "s3:", path))
-                with fs.open_input_file(name) as file:
+                with fs.open_input_file(f"{base}/{path}") as file:
                     contents.append(file.read())
-            yield pa.record_batch([batch["path"], pa.array(contents, pa.binary())], ["path", "content"])
+                paths.append(path)
+                size += len(contents[-1])
+                if size >= limit:
+                    yield rows(paths, contents)
+                    paths, contents, size = [], [], 0
+            yield rows(paths, contents)
 
-    return spark.createDataFrame([(path,) for path in paths], "path string").mapInArrow(read, "path string, content binary")
+    return names.mapInArrow(read, "path string, content binary")
 
 
 def classify_paths(landing: DataFrame) -> DataFrame:
@@ -286,11 +321,7 @@ def write_landing(files: DataFrame, root: str) -> DataFrame:
     As everywhere in Spark, a ``root`` without a scheme lies in the cluster's
     default file system.
     """
-    context = files.sparkSession.sparkContext
-    folder = context._jvm.org.apache.hadoop.fs.Path(root.rstrip("/"))
-    target = folder.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(folder).toString()
-    # Arrow knows Hadoop's S3 schemes by their plain name.
-    target = re.sub("^s3[an]:", "s3:", target)
+    target = _qualified(files.sparkSession, root)
 
     # The task function carries everything it needs, so executors only need
     # pyarrow, not this package.
@@ -306,13 +337,17 @@ def write_landing(files: DataFrame, root: str) -> DataFrame:
             fs, base = pafs.FileSystem.from_uri(target)
         else:
             fs, base = pafs.LocalFileSystem(), _re.sub(r"^file:(//)?", "", target)
+        made = set()
         for batch in batches:
             sizes = []
             for path, content in zip(batch["stored"].to_pylist(), batch["content"].to_pylist()):
                 data = content.encode("utf-8")
                 final = f"{base}/{path}"
                 tmp = f"{final}.{_uuid.uuid4().hex[:8]}.tmp"
-                fs.create_dir(os.path.dirname(final), recursive=True)
+                folder = os.path.dirname(final)
+                if folder not in made:
+                    fs.create_dir(folder, recursive=True)
+                    made.add(folder)
                 with fs.open_output_stream(tmp) as out:
                     out.write(data)
                 fs.move(tmp, final)

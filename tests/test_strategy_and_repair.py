@@ -11,7 +11,7 @@ import pytest
 
 from marketlake.plans import audits, changes, maintenance, models, reports
 from marketlake.sources.bronze import RawStore, load_landing
-from marketlake.sources.landing import read_landing
+from marketlake.sources.landing import LANDING_SCHEMA, read_landing, write_landing
 from marketlake.sources.tables import VersionedTable
 from tests.conftest import bronze, nsorted, price_row, profile_row
 
@@ -119,3 +119,13 @@ def test_hidden_files_of_other_writers_are_read(spark, workdir):
         Path(folder, name).write_text(f'"{name} é"', encoding="utf-8")
     found = {(row.path, row.content) for row in read_landing(spark, f"{workdir}/landing").collect()}
     assert found == {(f"overview/{name}", f'"{name} é"') for name in ("A_1.json", "_B_1.json", ".C 1.json")}
+
+
+def test_written_files_are_read_by_name(spark, workdir):
+    # Invented files; the names include ones that Spark does not list and one that looks encoded.
+    names = ["overview/A_1.json", "overview/_B.json", "time_series_daily/.C.json", "overview/50%25.json", "overview/a b+c.json"]
+    files = spark.createDataFrame([(name, f"text of {name}, ü") for name in names], LANDING_SCHEMA)
+    write_landing(files, f"{workdir}/area").write.parquet(f"{workdir}/written")
+    spark.createDataFrame([("overview/later.json", "{}")], LANDING_SCHEMA).transform(write_landing, f"{workdir}/area").collect()
+    got = read_landing(spark, f"{workdir}/area", spark.read.parquet(f"{workdir}/written"))
+    assert sorted(got.collect()) == sorted(files.collect())
