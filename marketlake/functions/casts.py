@@ -36,33 +36,35 @@ def is_number_text(c) -> Column:
     return c.rlike(NUMBER_TEXT) & c.try_cast(PRICE_TYPE).isNotNull()
 
 
+def _date(c: Column) -> Column:
+    """The date that yyyy-MM-dd text names, or NULL."""
+    return F.when((F.length(c) == 10) & c.rlike(DATE_TEXT), c.try_cast("date"))
+
+
 def is_date_text(c) -> Column:
     """True when the text is a real calendar date written yyyy-MM-dd."""
-    c = _col(c)
-    return c.rlike(DATE_TEXT) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
+    return _date(_col(c)).isNotNull()
 
 
-def _strict(c: Column, ok: Column, value: Column, what: str) -> Column:
-    return (
-        F.when(c.isNull(), F.lit(None))
-        .when(ok, value)
-        .otherwise(F.raise_error(F.concat(F.lit(f"{what}: cannot read '"), c, F.lit("'"))))
-    )
+def _strict(c: Column, value: Column, what: str) -> Column:
+    """``value``, which is read just once; fails the job when it is NULL but the text is not."""
+    message = F.concat(F.lit(f"{what}: cannot read '"), c, F.lit("'"))
+    return F.coalesce(value, F.when(c.isNotNull(), F.raise_error(message)))
 
 
 def strict_bigint(c, what: str = "integer") -> Column:
     """Integer text as bigint; NULL stays NULL; anything else fails the job."""
     c = _col(c)
-    return _strict(c, is_integer_text(c), c.try_cast("bigint"), what).cast("bigint")
+    return _strict(c, F.when(c.rlike(INTEGER_TEXT), c.try_cast("bigint")), what).cast("bigint")
 
 
 def strict_decimal(c, what: str = "number") -> Column:
     """Number text as decimal(38,9); NULL stays NULL; anything else fails the job."""
     c = _col(c)
-    return _strict(c, is_number_text(c), c.try_cast(PRICE_TYPE), what).cast(PRICE_TYPE)
+    return _strict(c, F.when(c.rlike(NUMBER_TEXT), c.try_cast(PRICE_TYPE)), what).cast(PRICE_TYPE)
 
 
 def strict_date(c, what: str = "date") -> Column:
     """yyyy-MM-dd text as a date; NULL stays NULL; anything else fails the job."""
     c = _col(c)
-    return _strict(c, is_date_text(c), F.try_to_date(c, "yyyy-MM-dd"), what).cast("date")
+    return _strict(c, _date(c), what).cast("date")

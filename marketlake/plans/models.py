@@ -127,11 +127,10 @@ def price_observations(bronze_prices: DataFrame) -> DataFrame:
 
     A date whose value is not an object gives a bar without values.
     """
-    bars = bronze_prices.select(
-        "symbol",
-        "ingested_at",
-        pull_time("ingested_at").alias("ingested_at_ts"),
-        F.explode(series_bars("raw_json", strict=True)).alias("_date", "_bar"),
+    # A pull's time is read before its bars are listed, so once and not for each bar.
+    pulls = bronze_prices.select("symbol", "ingested_at", pull_time("ingested_at").alias("ingested_at_ts"), "raw_json")
+    bars = pulls.select(
+        "symbol", "ingested_at", "ingested_at_ts", F.explode(series_bars("raw_json", strict=True)).alias("_date", "_bar")
     )
     vol_name, vol_key = VOLUME_FIELD
     return bars.select(

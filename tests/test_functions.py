@@ -92,3 +92,10 @@ def test_strict_cast_is_not_pruned_away(spark):
     df = spark.createDataFrame([("x",)], "s string").select(strict_bigint(F.col("s")).alias("v"))
     with pytest.raises(JOB_FAILURES):
         df.write.format("noop").mode("overwrite").save()
+
+
+def test_strict_casts_read_their_text_once(spark):
+    texts = spark.range(1).select(F.concat(F.lit("1"), F.col("id").cast("string")).alias("c"))
+    for cast in (strict_decimal, strict_bigint, strict_date):
+        plan = texts.select(cast("c").alias("v"))._jdf.queryExecution().analyzed().toString()
+        assert plan.count("try_cast(c#") == 1 and "try_to_date" not in plan

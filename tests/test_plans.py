@@ -57,3 +57,9 @@ def test_facts_read_each_raw_table_once(spark, root):
     facts.collect()
     final = _plan(facts).split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 2
+
+
+def test_pull_times_are_read_once_per_pull(spark, root):
+    plan = _plan(jobs.price_observations(spark, root))
+    above, below = plan.split("Generate explode", 1)
+    assert "timestamp(" in below and "timestamp(" not in above
