@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import format_compact, has_key, is_json, object_keys, read_fields
 from marketlake.sources.raw import BRONZE_COLUMNS, row_digest
+from marketlake.sources.tables import small_table
 
 # Datasets the loader knows: folder name -> API function.
 DATASETS = {"overview": "OVERVIEW", "time_series_daily": "TIME_SERIES_DAILY"}
@@ -33,6 +34,8 @@ LANDING_SCHEMA = "path string, content string"
 
 # How much one task reads of files whose sizes are known, and how much of them it passes on at once.
 TASK_BYTES, BATCH_BYTES = 64 << 20, 8 << 20
+# Tasks that share the files of a listed folder, for each core.
+TASKS_PER_CORE = 4
 
 
 def _local(root: str) -> str:
@@ -77,13 +80,12 @@ def read_landing(spark: SparkSession, root: str, written: DataFrame | None = Non
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], LANDING_SCHEMA)
         raise
-    hidden = _hidden_files(spark, root)
     base = re.escape(_local(root))
     files = files.withColumn("path", F.regexp_extract("path", f"{base}/(.*)$", 1))
-    if hidden:
-        names = spark.createDataFrame([(name,) for name in hidden], "path string")
-        files = files.unionByName(_read_files(names, _qualified(spark, root)))
-    return _relative(files)
+    # Spark takes every small file for megabytes, and would start a task for each few of them.
+    files = files.coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    target = _qualified(spark, root)
+    return _relative(files.unionByName(_read_files(_hidden_files(spark, target), target)))
 
 
 def _relative(files: DataFrame) -> DataFrame:
@@ -100,13 +102,30 @@ def _qualified(spark: SparkSession, root: str) -> str:
     return re.sub("^s3[an]:", "s3:", target)
 
 
-def _hidden_files(spark: SparkSession, root: str) -> list[str]:
-    """Files in the dataset folders that Spark's readers pass over because of their names, relative to ``root``."""
-    context = spark.sparkContext
-    pattern = context._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{{{','.join(DATASETS)}}}/[_.]*.json")
-    found = pattern.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(pattern)
-    paths = [status.getPath() for status in found or [] if status.isFile()]
-    return [f"{path.getParent().getName()}/{path.getName()}" for path in paths]
+def _hidden_files(spark: SparkSession, target: str) -> DataFrame:
+    """Files in the dataset folders that Spark's readers pass over because of their names, relative to ``target``.
+
+    Each folder is listed by a task when the result is read.
+    """
+
+    def hidden(batches):
+        import re as _re
+
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+
+        if "://" in target and not target.startswith("file:"):
+            fs, base = pafs.FileSystem.from_uri(target)
+        else:
+            fs, base = pafs.LocalFileSystem(), _re.sub(r"^file:(//)?", "", target)
+        for batch in batches:
+            for folder in batch["folder"].to_pylist():
+                found = fs.get_file_info(pafs.FileSelector(f"{base}/{folder}", allow_not_found=True))
+                names = [file.base_name for file in found if file.type == pafs.FileType.File]
+                names = [f"{folder}/{name}" for name in names if name[0] in "_." and name.endswith(".json")]
+                yield pa.record_batch([pa.array(names, pa.string())], ["path"])
+
+    return small_table(spark, [(folder,) for folder in DATASETS], "folder string").mapInArrow(hidden, "path string")
 
 
 def _read_files(names: DataFrame, target: str) -> DataFrame:

@@ -160,6 +160,22 @@ def test_a_load_reads_each_landing_file_once(spark, workdir):
     assert read.value == len(names)
 
 
+def test_many_small_landing_files_share_a_few_tasks(spark, workdir):
+    names = [f"overview/A_{n}.json" for n in range(60)] + ["overview/_B.json"]
+    landing.write_landing(spark.createDataFrame([(name, "{}") for name in names], landing.LANDING_SCHEMA), workdir).collect()
+    # A name that Spark's readers pass over, as another program may write it.
+    with open(f"{workdir}/overview/.C.json", "w") as file:
+        file.write("{}")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    try:
+        files = landing.read_landing(spark, workdir)
+        assert sorted(row.path for row in files.collect()) == sorted([*names, "overview/.C.json"])
+        assert files.rdd.getNumPartitions() < len(names) / 2
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_a_small_table_needs_no_job(spark):
     rows = [(1, "a", None), (None, "b", 2)]
     spark.sparkContext.setJobGroup("small-table", "reading a small table")
