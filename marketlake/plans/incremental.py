@@ -50,15 +50,16 @@ class ModelStore:
     # ------------------------------------------------------------------ merges
 
     def merge_prices(self, batch: DataFrame) -> DataFrame:
-        """Upsert the newest bars of raw price rows ``batch``; return the symbols touched."""
-        new = materialize(models.daily_prices(batch), "new-prices")
+        """Upsert the newest bars of raw price rows ``batch``; return the symbols it has rows of."""
         if self.prices.exists():
+            # The newest bars of the batch are found along with the merge, so bars are sorted just once.
+            new = models.price_observations(batch).drop("ingested_at")
             both = self.prices.read().unionByName(new)
             self.prices.replace(latest_per_key(both, ["symbol", "price_date"], "ingested_at_ts", tiebreak=BAR))
         else:
-            self.prices.create(new)
+            self.prices.create(models.daily_prices(batch))
         # All of them, changed or not: after a stop the facts may still lack what the prices have.
-        return new.select("symbol").distinct()
+        return batch.select("symbol").distinct()
 
     def merge_profiles(self, batch: DataFrame) -> None:
         """Keep the newest valid profile per ticker given raw profile rows ``batch``."""

@@ -18,7 +18,7 @@ from marketlake.session import prepare
 from marketlake.sources import landing
 from marketlake.sources.bronze import RawStore, load_landing
 from marketlake.sources.raw import BRONZE_SCHEMA, RESPONSES_SCHEMA
-from marketlake.sources.tables import VersionedTable, small_table
+from marketlake.sources.tables import VersionedTable, materialize, small_table
 
 log = logging.getLogger(__name__)
 
@@ -174,12 +174,15 @@ def start_model_maintenance(
         stream = stream.unionByName(p)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint(eager=True)
-        prices = batch.where(F.col("_table") == "time_series_daily").drop("_table") if prices_source else None
-        overview = batch.where(F.col("_table") == "overview").drop("_table") if overview_source else None
-        if prices is not None and prices.take(1) == []:
+        def rows(table: str) -> DataFrame:
+            return batch.where(F.col("_table") == table).drop("_table")
+
+        prices = rows("time_series_daily") if prices_source else None
+        # Several models need the profiles, so these are set aside; the far larger prices are parsed once, from the source.
+        overview = materialize(rows("overview"), "new-profiles") if overview_source else None
+        if prices is not None and prices.isEmpty():
             prices = None
-        if overview is not None and overview.take(1) == []:
+        if overview is not None and overview.isEmpty():
             overview = None
         if prices is None and overview is None:
             return

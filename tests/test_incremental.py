@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from marketlake.plans import models
+from marketlake.plans import incremental, models
 from marketlake.plans.incremental import ModelStore
 from tests import compare
 from tests.conftest import bronze, price_row, profile_row
@@ -48,6 +48,17 @@ def test_merges_equal_full_rebuild(spark, workdir):
         assert a == b, compare.diff(a, b)
 
 
+def test_merged_prices_are_written_once(spark, workdir, monkeypatch):
+    copies = []
+    monkeypatch.setattr(incremental, "materialize", lambda df, purpose: copies.append(purpose) or df)
+    store = ModelStore(spark, workdir)
+    for batch in (OLD_PRICES, NEW_PRICES):
+        touched = store.merge_prices(bronze(spark, batch))
+        assert {row.symbol for row in touched.collect()} == {row[3] for row in batch}
+    assert compare.spark_rows(store.prices.read()) == compare.spark_rows(models.daily_prices(bronze(spark, OLD_PRICES + NEW_PRICES)))
+    assert copies == []
+
+
 def test_a_write_that_stopped_half_way_changes_nothing(spark, workdir):
     store = ModelStore(spark, workdir)
     # What a first write leaves behind when it stops before its version is current.
